@@ -119,14 +119,16 @@ def _delivered_with_days(m: Market) -> DataFrame:
         "delivery_days", fractional_days("order_purchase_timestamp", "order_delivered_customer_date"))
 
 
-ANOMALIES = (("negative_delivery", F.col("delivery_days") < 0), ("over_90_days", F.col("delivery_days") > 90))
+def anomalies() -> tuple:
+    """The two delivery-time anomalies as (name, condition) pairs."""
+    return (("negative_delivery", F.col("delivery_days") < 0), ("over_90_days", F.col("delivery_days") > 90))
 
 
 def delivery_anomaly_counts(spark: SparkSession, base: str) -> DataFrame:
     """Delivered orders with negative or over-90-day delivery times."""
     d = _delivered_with_days(Market(spark, base))
-    one = d.agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(c).alias(name) for name, c in ANOMALIES])
-    rows = F.array(*[F.struct(F.lit(name).alias("anomaly"), F.col(name).alias("n")) for name, _ in ANOMALIES])
+    one = d.agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(c).alias(name) for name, c in anomalies()])
+    rows = F.array(*[F.struct(F.lit(name).alias("anomaly"), F.col(name).alias("n")) for name, _ in anomalies()])
     return one.select("_all", F.inline(rows)).select(
         "anomaly", "n", F.when(F.col("_all") > 0, round_half_even(
             F.col("n").cast("decimal(38,0)") * 100 / F.col("_all"), 3).cast("double")).alias("pct_of_delivered"))
@@ -150,7 +152,7 @@ def delivery_anomaly_examples(spark: SparkSession, base: str, per_anomaly: int =
     d = _delivered_with_days(Market(spark, base))
     cols = ["order_id", "order_purchase_timestamp", "order_delivered_customer_date", "delivery_days"]
     parts = [d.where(cond).select(*cols).orderBy("order_id").limit(per_anomaly)
-             .select(F.lit(name).alias("anomaly"), *cols) for name, cond in ANOMALIES]
+             .select(F.lit(name).alias("anomaly"), *cols) for name, cond in anomalies()]
     return parts[0].unionByName(parts[1])
 
 
