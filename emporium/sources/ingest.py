@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
 from emporium.functions.naming import normalized_names
 from emporium.sources.market import RAW_TABLES
+from emporium.sources.paths import exists, is_dir
 from emporium.sources.schemas import DECLARED, is_time_column
 
 log = logging.getLogger(__name__)
@@ -62,9 +63,9 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     (``name.csv``, every field as text); None when absent."""
     pq = os.path.join(folder, f"{name}.parquet")
     csv = os.path.join(folder, f"{name}.csv")
-    if os.path.exists(pq):
+    if exists(spark, pq):
         return spark.read.parquet(pq)
-    if os.path.exists(csv):
+    if exists(spark, csv):
         # Free text may span lines; only the reviews carry it.
         return (spark.read.option("header", True).option("escape", '"')
                 .option("multiLine", name == "mkt_order_reviews").csv(csv))
@@ -77,7 +78,7 @@ def ingest_tables(spark: SparkSession, folder: str, out_root: str,
     ``out_root``; returns (table_name, rows, columns)."""
     from emporium.plans.star import write_verified
 
-    if not os.path.isdir(folder):
+    if not is_dir(spark, folder):
         raise FileNotFoundError(f"input folder {folder} does not exist")
     report = []
     for name in tables:

@@ -34,11 +34,21 @@ def table_path(base: str, name: str) -> str:
 class Market:
     """The raw tables of one data set, read lazily from ``base``."""
 
-    def __init__(self, spark: SparkSession, base: str):
+    def __init__(self, spark: SparkSession, base: str | None, frames: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.base = base
+        self.frames = frames or {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, frames: dict[str, DataFrame]) -> "Market":
+        """Tables given as DataFrames, for example one arriving batch."""
+        return cls(spark, None, frames)
 
     def table(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
+        if self.base is None:
+            raise KeyError(f"table {name} not supplied")
         return self.spark.read.parquet(table_path(self.base, name))
 
     @cached_property

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from emporium.functions.columns import MONEY
 from emporium.session import work_dir
 from emporium.sources.market import Market, table_path
+from emporium.sources.paths import is_dir
 
 STATE_PARTITIONS = 16
 
@@ -30,7 +31,7 @@ def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if os.path.isdir(path):
+    if is_dir(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder for files of that name.
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
