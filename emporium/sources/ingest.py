@@ -30,12 +30,12 @@ def _typed(c: Column, source: DataType, target: DataType, name: str) -> Column:
             return F.try_to_timestamp(text).cast(TimestampNTZType())
         # Counts may arrive as "40.0": go through double for integral targets.
         if target.typeName() in ("integer", "long", "short"):
-            return F.try_cast(F.try_cast(text, "double"), target)
-        return F.try_cast(text, target)
+            return text.try_cast("double").try_cast(target)
+        return text.try_cast(target)
     if source == target:
         return c
     if is_time_column(name):
-        return F.try_cast(c, target)
+        return c.try_cast(target)
     return c.cast(target)
 
 
