@@ -84,6 +84,9 @@ def fit_low_review_model(train: DataFrame, reg: float = 0.01) -> PipelineModel:
 def review_score_model(spark: SparkSession, base: str, cutoff: _dt.datetime = CUTOFF) -> DataFrame:
     """Probability of a low review for reviewed orders purchased on or after
     ``cutoff``, from a model trained on orders purchased before it."""
+    # ML training closures capture the session; a sibling session keeps
+    # state from earlier jobs (such as row-count observations) out of them.
+    spark = spark.newSession()
     data = labelled_orders(Market(spark, base))
     cut = F.lit(cutoff).cast("timestamp_ntz")
     model = fit_low_review_model(data.where(F.col("order_purchase_timestamp") < cut))
