@@ -60,9 +60,10 @@ GROUP BY category ORDER BY total_revenue DESC, category LIMIT 10
 def state_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Item revenue, distinct orders and distinct people per buyer state."""
     m = Market(spark, base)
-    lines = order_lines(m).join(buyers(m), "customer_id", "inner")
-    per_order = lines.groupBy(ORDER_KEY, "customer_state", "customer_unique_id").agg(
-        F.sum("price").alias("revenue"))
+    # Order grain first: the lines are already partitioned by order, so this
+    # aggregate needs no shuffle and the buyer join moves one row per order.
+    per_order = order_lines(m).groupBy(ORDER_KEY, "customer_id").agg(F.sum("price").alias("revenue")) \
+        .join(buyers(m), "customer_id", "inner")
     per_person = per_order.groupBy("customer_state", "customer_unique_id").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     return (per_person.groupBy("customer_state").agg(

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from emporium.functions.columns import english_category
 from emporium.operators.lines import ORDER_KEY, distinct_lines, order_payments, order_reviews
 from emporium.session import work_dir
 from emporium.sources.market import Market
+from emporium.sources.paths import remove_own
 
 log = logging.getLogger(__name__)
 
@@ -183,19 +185,31 @@ def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def publish_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
-    """Check keys, then write every table under ``root``; dimensions before
-    the fact.  The fact is partitioned by purchase month."""
-    assert_constraints(constraint_checks(tables))
-    counts = {}
-    for name, df in tables.items():
-        path = os.path.join(root, name)
-        if name == "fact_order_item":
-            df = df.withColumn("purchase_month", F.trunc("date_id", "MM"))
-            counts[name] = write_verified(df, path, ["purchase_month"])
-        else:
-            counts[name] = write_verified(df, path)
-        log.info("published %s: %d rows", name, counts[name])
-    return counts
+    """Write every table once to a staging area of this run, check keys on the
+    staged copies, then publish them under ``root`` (dimensions before the
+    fact, the fact partitioned by purchase month) and verify read-back counts.
+    The fact is computed once; a failed check leaves the published tables as
+    they were."""
+    spark = next(iter(tables.values())).sparkSession
+    staging = os.path.join(root, "_staging", uuid.uuid4().hex)
+    try:
+        staged = {}
+        for name, df in tables.items():
+            write_verified(df, os.path.join(staging, name))
+            staged[name] = spark.read.parquet(os.path.join(staging, name))
+        assert_constraints(constraint_checks(staged))
+        counts = {}
+        for name, df in staged.items():
+            path = os.path.join(root, name)
+            if name == "fact_order_item":
+                counts[name] = write_verified(df.withColumn("purchase_month", F.trunc("date_id", "MM")), path,
+                                              ["purchase_month"])
+            else:
+                counts[name] = write_verified(df, path)
+            log.info("published %s: %d rows", name, counts[name])
+        return counts
+    finally:
+        remove_own(spark, staging)
 
 
 def build_star_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:

@@ -20,3 +20,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = _resolve(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this run created itself (for example its staging area)."""
+    fs, p = _resolve(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
