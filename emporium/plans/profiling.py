@@ -6,6 +6,8 @@ from the distributed quantile operator; histograms have every bin present.
 
 from __future__ import annotations
 
+import decimal
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.lines import ORDER_KEY
 from emporium.operators.quantiles import exact_quantiles
 from emporium.sources.market import RAW_TABLES, Market
+from emporium.sources.schemas import DECLARED
 
 
 def _table_profile(name: str, df: DataFrame) -> DataFrame:
@@ -168,6 +171,25 @@ def log_payment_histogram(spark: SparkSession, base: str, bins: int = 60) -> Dat
     return equal_width_histogram(pay, F.log10(F.col("payment_value").cast("double")), bins)
 
 
+def histogram_sql(values_sql: str, bins: int) -> str:
+    """DuckDB SQL of an equal-width histogram over the column ``v`` of ``values_sql``."""
+    return f"""
+WITH v AS ({values_sql}),
+s AS (SELECT MIN(v) AS lo0, MAX(v) AS hi0, (MAX(v) - MIN(v)) / {float(bins)} AS w FROM v),
+g AS (SELECT CAST(b.range AS INT) AS bin, s.lo0 + CAST(b.range AS INT) * s.w AS lo,
+             CASE WHEN s.w = 0 THEN s.hi0 ELSE s.lo0 + (CAST(b.range AS INT) + 1) * s.w END AS hi, s.w, s.hi0
+      FROM range({bins}) b, s WHERE s.lo0 IS NOT NULL AND (s.w > 0 OR b.range = 0))
+SELECT g.bin, g.lo, g.hi, (SELECT COUNT(*) FROM v WHERE g.w = 0 OR (v.v >= g.lo AND v.v < g.hi)
+                                                   OR (g.bin = {bins - 1} AND v.v = g.hi0)) AS n FROM g
+"""
+
+
+PAYMENT_HISTOGRAM_SQL = histogram_sql(
+    "SELECT CAST(payment_value AS DOUBLE) AS v FROM mkt_order_payments WHERE payment_value IS NOT NULL", 60)
+LOG_PAYMENT_HISTOGRAM_SQL = histogram_sql(
+    "SELECT log10(CAST(payment_value AS DOUBLE)) AS v FROM mkt_order_payments WHERE payment_value > 0", 60)
+
+
 def value_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Frequency tables of review score, order status and payment type."""
     m = Market(spark, base)
@@ -348,8 +370,10 @@ def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFr
                                           F.col("price").alias("value"))))
     q = exact_quantiles(values, "value", [0.25, 0.75], ["table_name", "column_name"], names=["q1", "q3"])
     iqr = F.col("q3") - F.col("q1")
+    # Exact decimal fences, so half-way cents round the same way every time.
+    factor = F.lit(decimal.Decimal(str(k)))
     fences = q.select("table_name", "column_name",
-                      (F.col("q1") - F.lit(k) * iqr).alias("_lo"), (F.col("q3") + F.lit(k) * iqr).alias("_hi"))
+                      (F.col("q1") - factor * iqr).alias("_lo"), (F.col("q3") + factor * iqr).alias("_hi"))
     # One row per target: broadcasting the fences is bounded.
     flagged = values.join(F.broadcast(fences), ["table_name", "column_name"], "left")
     per = flagged.groupBy("table_name", "column_name").agg(
@@ -361,3 +385,72 @@ def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFr
                       round_half_even("_hi", 2).cast("double").alias("upper_fence"), "outliers",
                       round_half_even(F.col("outliers").cast("decimal(38,0)") * 100 / F.col("_rows"), 2)
                       .cast("double").alias("pct_of_rows"))
+
+
+IQR_OUTLIER_REPORT_SQL = """
+WITH v AS (SELECT 'mkt_order_payments' AS table_name, 'payment_value' AS column_name, payment_value AS value FROM mkt_order_payments
+           UNION ALL SELECT 'mkt_order_items', 'freight_value', freight_value FROM mkt_order_items
+           UNION ALL SELECT 'mkt_order_items', 'price', price FROM mkt_order_items),
+r AS (SELECT table_name, column_name, value, ROW_NUMBER() OVER (PARTITION BY table_name, column_name ORDER BY value) - 1 AS i,
+             COUNT(*) OVER (PARTITION BY table_name, column_name) AS n FROM v WHERE value IS NOT NULL),
+qs AS (SELECT * FROM (VALUES (0.25), (0.75)) t(p)),
+q AS (SELECT table_name, column_name, p,
+             MAX(CASE WHEN i = FLOOR(CAST(p AS DECIMAL(38,12)) * (n - 1)) THEN value END)
+             + (MAX(CASE WHEN i = CEIL(CAST(p AS DECIMAL(38,12)) * (n - 1)) THEN value END)
+                - MAX(CASE WHEN i = FLOOR(CAST(p AS DECIMAL(38,12)) * (n - 1)) THEN value END))
+             * ANY_VALUE(CAST(p AS DECIMAL(38,12)) * (n - 1) - FLOOR(CAST(p AS DECIMAL(38,12)) * (n - 1))) AS qv
+      FROM r CROSS JOIN qs GROUP BY 1, 2, 3),
+f AS (SELECT table_name, column_name, MAX(qv) FILTER (WHERE p = 0.25) - 1.5 * (MAX(qv) FILTER (WHERE p = 0.75) - MAX(qv) FILTER (WHERE p = 0.25)) AS lo,
+             MAX(qv) FILTER (WHERE p = 0.75) + 1.5 * (MAX(qv) FILTER (WHERE p = 0.75) - MAX(qv) FILTER (WHERE p = 0.25)) AS hi
+      FROM q GROUP BY 1, 2)
+SELECT v.table_name, v.column_name, CAST(ROUND_EVEN(ANY_VALUE(f.lo), 2) AS DOUBLE) AS lower_fence,
+       CAST(ROUND_EVEN(ANY_VALUE(f.hi), 2) AS DOUBLE) AS upper_fence,
+       COUNT(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS outliers,
+       CAST(ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) / COUNT(*), 2) AS DOUBLE) AS pct_of_rows
+FROM v LEFT JOIN f USING (table_name, column_name) GROUP BY 1, 2
+"""
+
+
+def _feature_pairs_sql() -> str:
+    base = ORDER_FEATURE_TABLE_SQL.strip()
+    parts = []
+    for a in FEATURES:
+        for b in FEATURES:
+            both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+            r = (f"CASE WHEN COUNT(*) FILTER (WHERE {both}) >= 2 AND VAR_POP(CAST({a} AS DOUBLE)) FILTER (WHERE {both}) > 0 "
+                 f"AND VAR_POP(CAST({b} AS DOUBLE)) FILTER (WHERE {both}) > 0 THEN "
+                 + ("1.0" if a == b else f"CORR(CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)) FILTER (WHERE {both})")
+                 + " END")
+            parts.append(f"SELECT '{a}' AS col_a, '{b}' AS col_b, {r} AS r FROM ft")
+    return f"WITH ft AS ({base})\n" + "\nUNION ALL ".join(parts)
+
+
+ORDER_FEATURE_CORRELATION_SQL = _feature_pairs_sql()
+
+
+def _table_summary_sql() -> str:
+    parts = []
+    for name in RAW_TABLES:
+        cols = list(DECLARED[name])
+        nulls = " + ".join(f"COUNT(*) FILTER (WHERE \"{c}\" IS NULL)" for c in cols)
+        parts.append(f"SELECT '{name}' AS table_name, COUNT(*) AS rows, {len(cols)} AS columns, "
+                     f"CAST({nulls} AS BIGINT) AS total_nulls FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+TABLE_SUMMARY_SQL = _table_summary_sql()
+
+
+def _column_profile_sql() -> str:
+    parts = []
+    for name in RAW_TABLES:
+        for c, t in DECLARED[name].items():
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, '{t.simpleString()}' AS dtype, "
+                f"COUNT(\"{c}\") AS non_null, COUNT(*) - COUNT(\"{c}\") AS nulls, "
+                f"CASE WHEN COUNT(*) = 0 THEN 0.0 ELSE CAST(ROUND_EVEN(100.0 * (COUNT(*) - COUNT(\"{c}\")) / COUNT(*), 2) AS DOUBLE) END AS null_pct, "
+                f"COUNT(DISTINCT \"{c}\") AS n_unique FROM {name}")
+    return "\nUNION ALL ".join(parts)
+
+
+COLUMN_PROFILE_SQL = _column_profile_sql()

@@ -54,6 +54,15 @@ def duplicate_key_count(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+DUPLICATE_KEY_COUNT_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{k}' AS key_column,
+  (SELECT CAST(COALESCE(SUM(n - 1), 0) AS BIGINT) FROM (SELECT COUNT(*) AS n FROM {t} GROUP BY {k})) AS duplicates,
+  COALESCE((SELECT list(CAST(k AS VARCHAR) ORDER BY n DESC, k ASC NULLS FIRST) FROM
+     (SELECT {k} AS k, COUNT(*) AS n FROM {t} GROUP BY 1 HAVING COUNT(*) > 1 ORDER BY n DESC, k ASC NULLS FIRST LIMIT 5)), []) AS examples,
+  (SELECT COALESCE(SUM(n - 1), 0) = 0 FROM (SELECT COUNT(*) AS n FROM {t} GROUP BY {k})) AS ok"""
+    for t, k in KEY_COLUMNS)
+
+
 def key_uniqueness_report(spark: SparkSession, base: str) -> DataFrame:
     """PASS/FAIL uniqueness of the order, buyer and order-line keys."""
     m = Market(spark, base)

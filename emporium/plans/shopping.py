@@ -268,3 +268,29 @@ def describe(df: DataFrame) -> DataFrame:
 def shopping_describe(spark: SparkSession, base: str) -> DataFrame:
     """Describe every column of the raw survey."""
     return describe(Market(spark, base).survey)
+
+
+def _describe_sql(table: str) -> str:
+    from pyspark.sql.types import NumericType as _Numeric
+
+    from emporium.sources.schemas import DECLARED
+
+    parts = []
+    for c, t in DECLARED[table].items():
+        q = f'"{c}"'
+        if isinstance(t, _Numeric):
+            v = f"CAST({q} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{c}' AS column_name, COUNT({q}) AS count, CAST(NULL AS BIGINT) AS unique, CAST(NULL AS VARCHAR) AS top, "
+                f"CAST(NULL AS BIGINT) AS freq, AVG({v}) AS mean, STDDEV_SAMP({v}) AS std, MIN({v}) AS min, "
+                f"quantile_cont({v}, 0.25) AS p25, quantile_cont({v}, 0.5) AS p50, quantile_cont({v}, 0.75) AS p75, "
+                f"MAX({v}) AS max FROM {table}")
+        else:
+            top = f"(SELECT {q} AS v, COUNT(*) AS k FROM {table} WHERE {q} IS NOT NULL GROUP BY 1 ORDER BY k DESC, v LIMIT 1)"
+            parts.append(
+                f"SELECT '{c}', (SELECT COUNT({q}) FROM {table}), (SELECT COUNT(DISTINCT {q}) FROM {table}), "
+                f"(SELECT v FROM {top}), (SELECT k FROM {top}), NULL, NULL, NULL, NULL, NULL, NULL, NULL")
+    return "\nUNION ALL ".join(parts)
+
+
+SHOPPING_DESCRIBE_SQL = _describe_sql("shopping_survey")

@@ -97,3 +97,8 @@ def ingest_raw_tables(spark: SparkSession, base: str, out_root: str | None = Non
     from emporium.session import work_dir
 
     return ingest_tables(spark, base, out_root or work_dir(spark, "snapshots", "raw"))
+
+
+INGEST_RAW_TABLES_SQL = "\nUNION ALL ".join(
+    f"SELECT '{name}' AS table_name, COUNT(*) AS rows, {len(DECLARED[name])} AS columns FROM {name}"
+    for name in RAW_TABLES)
