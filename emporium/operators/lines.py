@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, english_category
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import Market
 
 ORDER_KEY = "order_id"
@@ -19,10 +20,11 @@ ORDER_KEY = "order_id"
 def distinct_lines(items: DataFrame) -> DataFrame:
     """Order lines with exact repeated rows counted once.
 
-    Partitioning on ``order_id`` first lets the de-duplication and every later
-    join on the order key reuse one shuffle.
+    The de-duplication hashes whole rows, so neither a huge order nor a
+    heavily repeated line concentrates in one task, and repeated copies are
+    already collapsed map-side before the shuffle.
     """
-    return items.repartition(ORDER_KEY).dropDuplicates()
+    return items.dropDuplicates()
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
@@ -70,13 +72,12 @@ def order_lines(m: Market, *, with_payment: bool = False, with_review: bool = Fa
         ORDER_KEY, "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
     ).withColumn("purchase_date", F.col("order_purchase_timestamp").cast("date"))
-    how = "left" if keep_unknown_orders else "inner"
-    out = lines.join(orders, ORDER_KEY, how)
+    lookups = [(orders, "left" if keep_unknown_orders else "inner")]
     if with_payment:
-        out = out.join(order_payments(m.payments).drop("n_payments"), ORDER_KEY, "left")
+        lookups.append((order_payments(m.payments).drop("n_payments"), "left"))
     if with_review:
-        out = out.join(order_reviews(m.reviews).select(ORDER_KEY, "review_score"), ORDER_KEY, "left")
-    return out
+        lookups.append((order_reviews(m.reviews).select(ORDER_KEY, "review_score"), "left"))
+    return join_lookups(lines, lookups, ORDER_KEY, hot_keys(m.items, ORDER_KEY))
 
 
 def product_categories(m: Market) -> DataFrame:
@@ -89,8 +90,15 @@ def product_categories(m: Market) -> DataFrame:
 
 
 def with_category(lines: DataFrame, m: Market) -> DataFrame:
-    """Attach the English category; lines whose product is missing drop out."""
-    return lines.join(product_categories(m), "product_id", "inner")
+    """Attach the English category; lines whose product is missing drop out.
+    A best-selling product takes the broadcast path."""
+    return join_lookups(lines, [(product_categories(m), "inner")], "product_id", hot_keys(m.items, "product_id"))
+
+
+def with_seller_state(lines: DataFrame, m: Market, how: str = "inner") -> DataFrame:
+    """Attach the seller's state; a dominant seller takes the broadcast path."""
+    sellers = m.sellers.select("seller_id", "seller_state")
+    return join_lookups(lines, [(sellers, how)], "seller_id", hot_keys(m.items, "seller_id"))
 
 
 def buyers(m: Market) -> DataFrame:

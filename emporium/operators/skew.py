@@ -1,0 +1,47 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A hot key (one seller, product, order or person carrying a third of all
+rows) would put all its rows into one shuffle partition.  ``hot_keys`` finds
+candidate hot keys in one pass with Spark's frequent-items sketch; the
+answer holds at most ``1/support`` values.  ``join_lookups`` then joins the
+rows of hot keys against a broadcast of only those keys' lookup rows (each
+lookup is unique per key, so that broadcast holds at most one row per hot
+key) and joins every other row with an ordinary shuffle join.  False
+positives only move a cold key onto the broadcast path.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+HOT_SUPPORT = 0.05
+
+
+def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> list:
+    """Values of ``key`` that may hold at least ``support`` of the rows."""
+    row = df.select(key).stat.freqItems([key], support).first()
+    return [v for v in (row[0] if row else []) if v is not None]
+
+
+def _in(key: str, values: list) -> Column:
+    return F.col(key).isin(values)
+
+
+def join_lookups(big: DataFrame, lookups: Sequence[tuple[DataFrame, str]], key: str,
+                 hot: list | None = None) -> DataFrame:
+    """Join ``big`` with each (lookup, how) on ``key``; every lookup must be
+    unique per key.  Rows of ``hot`` keys take a broadcast path."""
+    def chain(df: DataFrame, restrict) -> DataFrame:
+        for lookup, how in lookups:
+            df = df.join(restrict(lookup), key, how)
+        return df
+
+    if not hot:
+        return chain(big, lambda d: d)
+    is_hot = F.coalesce(_in(key, hot), F.lit(False))
+    hot_rows = chain(big.where(is_hot), lambda d: F.broadcast(d.where(_in(key, hot))))
+    cold_rows = chain(big.where(~is_hot), lambda d: d.where(~F.coalesce(_in(key, hot), F.lit(False))))
+    return hot_rows.unionByName(cold_rows)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, epoch_micros
-from emporium.operators.lines import ORDER_KEY, buyers, distinct_lines
+from emporium.operators.lines import ORDER_KEY, buyers, order_lines
 from emporium.sources.market import Market
 
 
@@ -52,8 +52,7 @@ def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per seller: lines, orders, item revenue, on-time share of delivered
     lines and the mean review of its orders."""
     m = Market(spark, base)
-    orders = m.orders.select(ORDER_KEY, "order_status", "order_delivered_customer_date", "order_estimated_delivery_date")
-    lines = distinct_lines(m.items).join(orders, ORDER_KEY, "inner")
+    lines = order_lines(m)
     delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     on_time = delivered & (F.col("order_delivered_customer_date").cast("date")
                            <= F.col("order_estimated_delivery_date").cast("date"))

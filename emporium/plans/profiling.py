@@ -15,6 +15,7 @@ from emporium.functions.columns import MONEY, floor_days, month_start, round_hal
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.lines import ORDER_KEY
 from emporium.operators.quantiles import exact_quantiles
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import RAW_TABLES, Market
 from emporium.sources.schemas import DECLARED
 
@@ -230,7 +231,7 @@ def top_categories_by_lines(spark: SparkSession, base: str, top: int = 20) -> Da
     m = Market(spark, base)
     cat = m.products.join(m.translation, "product_category_name", "left").select(
         "product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
-    lines = m.items.select("product_id").join(cat, "product_id", "left")
+    lines = join_lookups(m.items.select("product_id"), [(cat, "left")], "product_id", hot_keys(m.items, "product_id"))
     counts = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     total = m.items.agg(F.count(F.lit(1)).alias("_all"))
     return _ranked_top(counts, "category", top, total)
@@ -306,7 +307,8 @@ def order_features(m: Market) -> DataFrame:
     prod = m.products.select(
         "product_id", "product_weight_g",
         (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("_cm3"))
-    items = m.items.select(ORDER_KEY, "product_id", "price", "freight_value").join(prod, "product_id", "left")
+    items = join_lookups(m.items.select(ORDER_KEY, "product_id", "price", "freight_value"), [(prod, "left")],
+                         "product_id", hot_keys(m.items, "product_id"))
     zero = F.lit(0.0)
     per_items = items.groupBy(ORDER_KEY).agg(
         F.coalesce(F.sum(F.col("price").cast("double")), zero).alias("price"),

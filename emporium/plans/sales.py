@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, round_half_up
 from emporium.operators.lines import (ORDER_KEY, buyers, distinct_lines, order_lines,
-                                      order_payments, with_category)
+                                      order_payments, with_category, with_seller_state)
 from emporium.operators.quantiles import exact_quantiles
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.operators.ranking import asc, desc, ntile_of, percent_ranks, row_numbers
 from emporium.sources.market import Market
 
@@ -217,7 +218,8 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
                       F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM").alias("month"))
               .distinct())
     first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    cells = (active.join(first, "customer_unique_id")
+    hot = hot_keys(active, "customer_unique_id")
+    cells = (join_lookups(active, [(first, "inner")], "customer_unique_id", hot)
              .withColumn("cohort_index", F.months_between("month", "cohort_month").cast("int"))
              .groupBy("cohort_month", "cohort_index")
              .agg(F.count(F.lit(1)).alias("active_customers")))
@@ -296,7 +298,7 @@ def _delivered_lines(m: Market) -> DataFrame:
 def on_time_by_seller_state(spark: SparkSession, base: str) -> DataFrame:
     """Share of delivered lines that arrived by the estimated date, per seller state."""
     m = Market(spark, base)
-    lines = _delivered_lines(m).join(m.sellers.select("seller_id", "seller_state"), "seller_id", "inner")
+    lines = with_seller_state(_delivered_lines(m), m)
     on_time = (F.col("order_delivered_customer_date").cast("date")
                <= F.col("order_estimated_delivery_date").cast("date"))
     per = lines.groupBy("seller_state").agg(

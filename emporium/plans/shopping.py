@@ -17,6 +17,7 @@ from pyspark.sql.types import NumericType
 from emporium.functions.columns import MONEY, lookup, round_half_up
 from emporium.functions.naming import normalized_names
 from emporium.operators.quantiles import exact_quantiles
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import Market
 
 log = logging.getLogger(__name__)
@@ -43,9 +44,10 @@ def clean_survey(raw: DataFrame) -> DataFrame:
     """The cleaned survey table."""
     df = raw.toDF(*normalized_names(raw.columns)).withColumnRenamed("purchase_amount_usd", "purchase_amount")
     medians = exact_quantiles(df, "review_rating", [0.5], ["category"], names=["_median"]).select(
-        F.col("category").alias("_cat"), F.col("_median").cast("double").alias("_median"))
-    filled = df.join(medians, df["category"].eqNullSafe(medians["_cat"]), "left").withColumn(
-        "review_rating", F.coalesce("review_rating", "_median")).drop("_cat", "_median")
+        "category", F.col("_median").cast("double").alias("_median"))
+    # A few categories hold most shoppers: those take the broadcast path.
+    filled = join_lookups(df, [(medians, "left")], "category", hot_keys(df, "category")).withColumn(
+        "review_rating", F.coalesce("review_rating", "_median")).drop("_median")
     quartiles = exact_quantiles(df, "age", [0.25, 0.5, 0.75], names=["_q1", "_q2", "_q3"]).drop("n")
     age = F.col("age")
     group = (F.when(age <= F.col("_q1"), "Young Adult").when(age <= F.col("_q2"), "Adult")

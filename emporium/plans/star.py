@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import english_category
 from emporium.operators.lines import ORDER_KEY, distinct_lines, order_payments, order_reviews
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.session import work_dir
 from emporium.sources.market import Market
 from emporium.sources.paths import remove_own
@@ -94,8 +95,9 @@ def fact_order_item(m: Market, items: DataFrame | None = None) -> DataFrame:
         F.col("order_estimated_delivery_date").cast("date").alias("order_estimated_delivery_date"))
     pay = order_payments(m.payments).drop("n_payments")
     rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    return (lines.join(orders, ORDER_KEY, "left").join(pay, ORDER_KEY, "left")
-            .join(rev, ORDER_KEY, "left").select(*FACT_COLUMNS))
+    hot = hot_keys(m.items if items is None else items, ORDER_KEY)
+    return join_lookups(lines, [(orders, "left"), (pay, "left"), (rev, "left")], ORDER_KEY, hot) \
+        .select(*FACT_COLUMNS)
 
 
 def star_tables(m: Market) -> dict[str, DataFrame]:
