@@ -114,6 +114,6 @@ def test_split_join_with_a_key_holding_a_third_of_rows(spark):
     hot = hot_keys(big, "k")
     assert "hot" in hot and len(hot) <= 20
     for how in ("inner", "left"):
-        got = sorted(tuple(r) for r in join_lookups(big, [(lookup, how)], "k", hot).collect())
-        want = sorted(tuple(r) for r in big.join(lookup, "k", how).collect())
+        got = sorted((str(r) for r in join_lookups(big, [(lookup, how)], "k", hot).collect()))
+        want = sorted((str(r) for r in big.join(lookup, "k", how).collect()))
         assert got == want, how
