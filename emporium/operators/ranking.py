@@ -184,8 +184,12 @@ def percent_ranks(df: DataFrame, value: str, out: str = "_prank", **kw) -> DataF
     ranked, _ = prefix_sums(counts, [asc(value)], weight="_w", out="_cum", **kw)
     smaller = ranked.select(value, (F.col("_cum") - F.col("_w")).alias("_smaller"))
     total = df.groupBy().agg(F.count(F.lit(1)).alias("_n"))
-    return (df.join(smaller, df[value].eqNullSafe(smaller[value]), "inner").drop(smaller[value])
-            .crossJoin(F.broadcast(total))
+    # Nulls sort first, so nothing is smaller than them; a value shared by a
+    # large share of rows takes the broadcast path.
+    from emporium.operators.skew import hot_keys, join_lookups
+    joined = join_lookups(df, [(smaller.where(F.col(value).isNotNull()), "left")], value, hot_keys(df, value))
+    joined = joined.withColumn("_smaller", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("_smaller")))
+    return (joined.crossJoin(F.broadcast(total))
             .withColumn(out, F.when(F.col("_n") <= 1, F.lit(0.0))
                         .otherwise(F.col("_smaller") / (F.col("_n") - 1)))
             .drop("_smaller", "_n"))
