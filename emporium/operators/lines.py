@@ -77,7 +77,7 @@ def order_lines(m: Market, *, with_payment: bool = False, with_review: bool = Fa
         lookups.append((order_payments(m.payments).drop("n_payments"), "left"))
     if with_review:
         lookups.append((order_reviews(m.reviews).select(ORDER_KEY, "review_score"), "left"))
-    return join_lookups(lines, lookups, ORDER_KEY, hot_keys(m.items, ORDER_KEY))
+    return join_lookups(lines, lookups, ORDER_KEY, m.hot("mkt_order_items", ORDER_KEY))
 
 
 def product_categories(m: Market) -> DataFrame:
@@ -92,13 +92,13 @@ def product_categories(m: Market) -> DataFrame:
 def with_category(lines: DataFrame, m: Market) -> DataFrame:
     """Attach the English category; lines whose product is missing drop out.
     A best-selling product takes the broadcast path."""
-    return join_lookups(lines, [(product_categories(m), "inner")], "product_id", hot_keys(m.items, "product_id"))
+    return join_lookups(lines, [(product_categories(m), "inner")], "product_id", m.hot("mkt_order_items", "product_id"))
 
 
 def with_seller_state(lines: DataFrame, m: Market, how: str = "inner") -> DataFrame:
     """Attach the seller's state; a dominant seller takes the broadcast path."""
     sellers = m.sellers.select("seller_id", "seller_state")
-    return join_lookups(lines, [(sellers, how)], "seller_id", hot_keys(m.items, "seller_id"))
+    return join_lookups(lines, [(sellers, how)], "seller_id", m.hot("mkt_order_items", "seller_id"))
 
 
 def buyers(m: Market) -> DataFrame:

@@ -21,9 +21,19 @@ HOT_SUPPORT = 0.05
 
 
 def hot_keys(df: DataFrame, key: str, support: float = HOT_SUPPORT) -> list:
-    """Values of ``key`` that may hold at least ``support`` of the rows."""
+    """Values of ``key`` that hold at least ``support`` of the rows.
+
+    The frequent-items sketch proposes at most ``1/support`` candidates in
+    one pass; one more aggregate counts them exactly and drops the false
+    positives.
+    """
     row = df.select(key).stat.freqItems([key], support).first()
-    return [v for v in (row[0] if row else []) if v is not None]
+    candidates = [v for v in (row[0] if row else []) if v is not None]
+    if not candidates:
+        return []
+    counts = df.agg(F.count(F.lit(1)).alias("_n"),
+                    *[F.count_if(F.col(key) == F.lit(c)).alias(f"_c{i}") for i, c in enumerate(candidates)]).first()
+    return [c for i, c in enumerate(candidates) if counts[f"_c{i}"] >= support * counts["_n"]]
 
 
 def _in(key: str, values: list) -> Column:

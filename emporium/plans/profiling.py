@@ -231,7 +231,7 @@ def top_categories_by_lines(spark: SparkSession, base: str, top: int = 20) -> Da
     m = Market(spark, base)
     cat = m.products.join(m.translation, "product_category_name", "left").select(
         "product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
-    lines = join_lookups(m.items.select("product_id"), [(cat, "left")], "product_id", hot_keys(m.items, "product_id"))
+    lines = join_lookups(m.items.select("product_id"), [(cat, "left")], "product_id", m.hot("mkt_order_items", "product_id"))
     counts = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
     total = m.items.agg(F.count(F.lit(1)).alias("_all"))
     return _ranked_top(counts, "category", top, total)
@@ -308,7 +308,7 @@ def order_features(m: Market) -> DataFrame:
         "product_id", "product_weight_g",
         (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("_cm3"))
     items = join_lookups(m.items.select(ORDER_KEY, "product_id", "price", "freight_value"), [(prod, "left")],
-                         "product_id", hot_keys(m.items, "product_id"))
+                         "product_id", m.hot("mkt_order_items", "product_id"))
     zero = F.lit(0.0)
     per_items = items.groupBy(ORDER_KEY).agg(
         F.coalesce(F.sum(F.col("price").cast("double")), zero).alias("price"),

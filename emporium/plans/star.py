@@ -95,7 +95,7 @@ def fact_order_item(m: Market, items: DataFrame | None = None) -> DataFrame:
         F.col("order_estimated_delivery_date").cast("date").alias("order_estimated_delivery_date"))
     pay = order_payments(m.payments).drop("n_payments")
     rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    hot = hot_keys(m.items if items is None else items, ORDER_KEY)
+    hot = m.hot("mkt_order_items", ORDER_KEY) if items is None else hot_keys(items, ORDER_KEY)
     return join_lookups(lines, [(orders, "left"), (pay, "left"), (rev, "left")], ORDER_KEY, hot) \
         .select(*FACT_COLUMNS)
 
