@@ -112,3 +112,53 @@ def _null_ranking_sql() -> str:
 
 
 NULL_RANKING_SQL = _null_ranking_sql()
+
+
+def _clipped(df: DataFrame, column: str, cap: float) -> DataFrame:
+    v = F.col(column).cast("double")
+    return df.select(F.when(v > F.lit(cap), F.lit(cap)).otherwise(v).alias("v"))
+
+
+def discrepancy_histogram(spark: SparkSession, base: str, cap: float = 50.0, bins: int = 60) -> DataFrame:
+    """Payment-versus-items discrepancy percentages, capped at 50, in 60 bins."""
+    from emporium.operators.histogram import equal_width_histogram
+    from emporium.plans.quality import reconciliation
+
+    return equal_width_histogram(_clipped(reconciliation(Market(spark, base)), "discrepancy_pct", cap), "v", bins)
+
+
+def frequency_histogram(spark: SparkSession, base: str, cap: float = 10.0, bins: int = 10) -> DataFrame:
+    """Orders per RFM customer, capped at 10, in 10 bins."""
+    from emporium.operators.histogram import equal_width_histogram
+    from emporium.plans.rfm import rfm_metrics
+
+    return equal_width_histogram(_clipped(rfm_metrics(Market(spark, base)), "frequency", cap), "v", bins)
+
+
+def recency_histogram(spark: SparkSession, base: str, bins: int = 50) -> DataFrame:
+    """Days since each RFM customer's latest order, in 50 bins."""
+    from emporium.operators.histogram import equal_width_histogram
+    from emporium.plans.rfm import rfm_metrics
+
+    return equal_width_histogram(rfm_metrics(Market(spark, base)), "recency", bins)
+
+
+def _histogram_sqls() -> tuple[str, str, str]:
+    from emporium.plans.profiling import histogram_sql
+    from emporium.plans.quality import PAYMENT_RECONCILIATION_SQL
+
+    people = """
+SELECT c.customer_unique_id, COUNT(*) AS frequency, MAX(CAST(o.order_purchase_timestamp AS DATE)) AS last_d
+FROM mkt_orders o JOIN mkt_customers c ON c.customer_id = o.customer_id
+WHERE o.order_status = 'delivered' AND o.order_id IN (SELECT order_id FROM mkt_order_items) GROUP BY 1
+"""
+    disc = histogram_sql("SELECT CASE WHEN discrepancy_pct > 50 THEN 50.0 ELSE discrepancy_pct END AS v FROM ("
+                         + PAYMENT_RECONCILIATION_SQL + ") r WHERE discrepancy_pct IS NOT NULL", 60)
+    freq = histogram_sql("SELECT CAST(CASE WHEN frequency > 10 THEN 10 ELSE frequency END AS DOUBLE) AS v FROM ("
+                         + people + ") p", 10)
+    rec = histogram_sql("SELECT CAST(date_diff('day', last_d, (SELECT MAX(last_d) FROM (" + people
+                        + ") q)) AS DOUBLE) AS v FROM (" + people + ") p", 50)
+    return disc, freq, rec
+
+
+DISCREPANCY_HISTOGRAM_SQL, FREQUENCY_HISTOGRAM_SQL, RECENCY_HISTOGRAM_SQL = _histogram_sqls()

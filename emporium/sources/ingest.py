@@ -72,6 +72,20 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     return None
 
 
+def load_raw_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
+    """One known raw table as it is stored, with reader options and no type
+    or date conversion; an unknown name or a missing file raises."""
+    if name not in RAW_TABLES:
+        raise ValueError(f"unknown table {name!r}; known: {', '.join(RAW_TABLES)}")
+    pq = os.path.join(folder, f"{name}.parquet")
+    csv = os.path.join(folder, f"{name}.csv")
+    if exists(spark, pq):
+        return spark.read.options(**options).parquet(pq)
+    if exists(spark, csv):
+        return spark.read.option("header", True).options(**options).csv(csv)
+    raise FileNotFoundError(f"no file for table {name} in {folder}")
+
+
 def ingest_tables(spark: SparkSession, folder: str, out_root: str,
                   tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Ingest every table found in ``folder`` into snapshots under

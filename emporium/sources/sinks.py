@@ -31,11 +31,13 @@ def export_csv(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").option("header", True).csv(path)
 
 
-def write_table(df: DataFrame, table: str, if_exists: str = "replace") -> None:
-    """Save as a catalog table with ``fail``, ``replace`` or ``append``."""
+def write_table(df: DataFrame, table: str, if_exists: str = "replace") -> int:
+    """Save as a catalog table with ``fail``, ``replace`` or ``append``;
+    returns the table's row count after the write."""
     if if_exists not in WRITE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}")
     df.write.mode(WRITE_MODES[if_exists]).saveAsTable(table)
+    return df.sparkSession.table(table).count()
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

@@ -247,3 +247,26 @@ def test_rank_scores_do_not_depend_on_partitioning(spark):
     b = sorted(tuple(r) for r in rfm.rfm_customers(rfm.Market(spark, base)).collect())
     assert a == b
     assert sum(1 for _ in a) == 7 and {r[5] for r in a} <= {1, 2, 3, 4, 5}
+
+
+def test_rfm_with_a_fixed_snapshot_and_a_missing_metric(spark):
+    import datetime as dt
+
+    orders = spark.createDataFrame(
+        [("u1", "o1", dt.date(2018, 1, 1), Decimal("10.00")), ("u1", "o1", dt.date(2018, 1, 1), Decimal("10.00")),
+         ("u1", "o2", dt.date(2018, 1, 5), None), ("u2", "o3", dt.date(2018, 1, 9), Decimal("5.00")),
+         (None, "o4", dt.date(2018, 1, 9), Decimal("1.00"))],
+        "customer_unique_id string, order_id string, date_id date, payment_value decimal(18,2)")
+    got = {r.customer_unique_id: r for r in rfm.compute_rfm(orders, dt.date(2018, 1, 10)).collect()}
+    assert (got["u1"].recency, got["u1"].frequency, got["u1"].monetary) == (5, 2, Decimal("10.00"))
+    assert (got["u2"].recency, got["u2"].frequency, got["u2"].monetary) == (1, 1, Decimal("5.00"))
+    try:
+        rfm.compute_rfm(orders.drop("payment_value"))
+        raise AssertionError("missing column should raise")
+    except ValueError:
+        pass
+    people = spark.createDataFrame([("a", 1, 1, Decimal(1)), ("b", None, 2, Decimal(2)), ("c", 3, 3, Decimal(3))],
+                                   "customer_unique_id string, recency int, frequency bigint, monetary decimal(18,2)")
+    scored = {r.customer_unique_id: r for r in rfm.score_rfm(people).collect()}
+    assert scored["b"].R_score == 3
+    assert (scored["a"].R_score, scored["c"].R_score) == (5, 1)
