@@ -17,14 +17,16 @@ from emporium.sources.market import Market
 ORDER_KEY = "order_id"
 
 
-def distinct_lines(items: DataFrame) -> DataFrame:
-    """Order lines with exact repeated rows counted once.
-
-    The de-duplication hashes whole rows, so neither a huge order nor a
-    heavily repeated line concentrates in one task, and repeated copies are
-    already collapsed map-side before the shuffle.
+def distinct_lines(items: DataFrame, by_order: bool = False) -> DataFrame:
+    """Order lines with exact repeated rows counted once; repeated copies
+    collapse map-side before the shuffle.
+
+    With ``by_order`` the rows are hash-partitioned on ``order_id`` first, so
+    the de-duplication and every later join on the order key share one
+    shuffle; use it only when no order holds a large share of the lines.
+    Otherwise whole rows are hashed, which spreads even a huge order.
     """
-    return items.dropDuplicates()
+    return items.repartition(ORDER_KEY).dropDuplicates() if by_order else items.dropDuplicates()
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
@@ -67,7 +69,8 @@ def order_lines(m: Market, *, with_payment: bool = False, with_review: bool = Fa
     ``keep_unknown_orders``.  Payment and review roll-ups repeat on every
     line of the order, so sums over lines count an order once per line.
     """
-    lines = distinct_lines(m.items)
+    hot = m.hot("mkt_order_items", ORDER_KEY)
+    lines = distinct_lines(m.items, by_order=not hot)
     orders = m.orders.select(
         ORDER_KEY, "customer_id", "order_status", "order_purchase_timestamp",
         "order_delivered_customer_date", "order_estimated_delivery_date",
@@ -77,7 +80,7 @@ def order_lines(m: Market, *, with_payment: bool = False, with_review: bool = Fa
         lookups.append((order_payments(m.payments).drop("n_payments"), "left"))
     if with_review:
         lookups.append((order_reviews(m.reviews).select(ORDER_KEY, "review_score"), "left"))
-    return join_lookups(lines, lookups, ORDER_KEY, m.hot("mkt_order_items", ORDER_KEY))
+    return join_lookups(lines, lookups, ORDER_KEY, hot)
 
 
 def product_categories(m: Market) -> DataFrame:

@@ -87,7 +87,8 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
 
 def fact_order_item(m: Market, items: DataFrame | None = None) -> DataFrame:
     """The order-line fact over distinct lines (or over ``items`` as given)."""
-    lines = distinct_lines(m.items) if items is None else items
+    hot = m.hot("mkt_order_items", ORDER_KEY) if items is None else hot_keys(items, ORDER_KEY)
+    lines = distinct_lines(m.items, by_order=not hot) if items is None else items
     orders = m.orders.select(
         ORDER_KEY, "customer_id", "order_status",
         F.col("order_purchase_timestamp").cast("date").alias("date_id"),
@@ -95,7 +96,6 @@ def fact_order_item(m: Market, items: DataFrame | None = None) -> DataFrame:
         F.col("order_estimated_delivery_date").cast("date").alias("order_estimated_delivery_date"))
     pay = order_payments(m.payments).drop("n_payments")
     rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    hot = m.hot("mkt_order_items", ORDER_KEY) if items is None else hot_keys(items, ORDER_KEY)
     return join_lookups(lines, [(orders, "left"), (pay, "left"), (rev, "left")], ORDER_KEY, hot) \
         .select(*FACT_COLUMNS)
 
