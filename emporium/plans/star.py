@@ -197,7 +197,7 @@ def publish_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
     try:
         staged = {}
         for name, df in tables.items():
-            write_verified(df, os.path.join(staging, name))
+            df.write.mode("overwrite").parquet(os.path.join(staging, name))
             staged[name] = spark.read.parquet(os.path.join(staging, name))
         assert_constraints(constraint_checks(staged))
         counts = {}
