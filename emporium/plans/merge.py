@@ -84,8 +84,8 @@ def apply_batch(spark: SparkSession, m: Market, batch: str, root: str) -> None:
     log.info("applied batch %s", batch)
 
 
-def publish_reference_dims(m: Market, root: str) -> None:
-    """Products, sellers and zips are reference tables, not batched."""
+def publish_lookup_dims(m: Market, root: str) -> None:
+    """Products, sellers and zips are lookup tables, not batched."""
     for name, df in (("dim_product", dim_product(m)), ("dim_seller", dim_seller(m)),
                      ("dim_geolocation", dim_geolocation(m.geolocation))):
         df.write.mode("overwrite").parquet(os.path.join(root, name))
@@ -109,9 +109,13 @@ def landed_batch(spark: SparkSession, landing: str, batch: str) -> Market:
                              .where(F.col("batch") == batch).drop("batch") for name in BATCHED})
 
 
-def apply_landed_batches(spark: SparkSession, landing: str, root: str, batches: list[str]) -> DataFrame:
+def apply_landed_batches(spark: SparkSession, landing: str, root: str, batches: list[str],
+                         lookups: Market | None = None) -> DataFrame:
     """Apply the landed batches the ledger does not hold yet, in the given
-    order, and return the fact."""
+    order, refresh the product, seller and zip dimensions from ``lookups``
+    when given and extend the calendar; returns the fact."""
+    if lookups is not None:
+        publish_lookup_dims(lookups, root)
     done = applied_batches(spark, root)
     for batch in batches:
         if batch in done:
