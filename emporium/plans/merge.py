@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from emporium.plans.star import FACT_COLUMNS, dim_date, dim_geolocation, dim_product, dim_seller, fact_order_item
 from emporium.sources.market import Market
-from emporium.sources.paths import exists
+from emporium.sources.paths import exists, remove_own
 
 log = logging.getLogger(__name__)
 
@@ -57,6 +57,7 @@ def upsert_partition(new_rows: DataFrame, path: str, keys: list[str], staging: s
         merged = new_rows
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(PARTITION).parquet(path))
+    remove_own(spark, staging)
 
 
 def applied_batches(spark: SparkSession, root: str) -> set[str]:
