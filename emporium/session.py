@@ -16,9 +16,23 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    # Rank and quantile inputs are checkpointed; drop the files once unused.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
+# Target bytes per shuffle partition before adaptive coalescing.
+SHUFFLE_BYTES_PER_PARTITION = 256 * 1024 * 1024
+
+
+def shuffle_partitions_for(input_bytes: int, cores: int) -> int:
+    """Initial shuffle partitions for an input of ``input_bytes``: about
+    256 MiB each, never fewer than twice the cores.  Adaptive execution
+    coalesces small ones at runtime, so erring high is cheap."""
+    return max(2 * cores, -(-input_bytes // SHUFFLE_BYTES_PER_PARTITION))
+
 
 def build_session(master: str | None = None, app_name: str = "emporium",
                   shuffle_partitions: int | None = None, **conf: str) -> SparkSession:

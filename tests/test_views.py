@@ -31,3 +31,10 @@ def test_left_join_guard(spark):
     assert views.assert_left_join_kept_rows(a, a.join(b.limit(1), "k", "left"), "ok") == 2
     with pytest.raises(AssertionError):
         views.assert_left_join_kept_rows(a, a.join(b, "k", "left"), "dup")
+
+
+def test_shuffle_partitions_scale_with_input():
+    from emporium.session import shuffle_partitions_for
+
+    assert shuffle_partitions_for(10 * 2**20, 8) == 16
+    assert shuffle_partitions_for(100 * 2**40, 8000) == 409600
