@@ -86,6 +86,22 @@ def load_raw_table(spark: SparkSession, folder: str, name: str, **options) -> Da
     raise FileNotFoundError(f"no file for table {name} in {folder}")
 
 
+def load_all_tables(spark: SparkSession, folder: str, tables: tuple[str, ...] = RAW_TABLES) -> dict[str, DataFrame]:
+    """Every raw table found in ``folder``, conformed lazily (nothing is
+    written); a missing table is skipped with a warning, a missing folder
+    raises."""
+    if not is_dir(spark, folder):
+        raise FileNotFoundError(f"input folder {folder} does not exist")
+    out = {}
+    for name in tables:
+        raw = read_raw(spark, folder, name)
+        if raw is None:
+            log.warning("table %s not found in %s; skipped", name, folder)
+            continue
+        out[name] = conform(raw, DECLARED.get(name, {}))
+    return out
+
+
 def ingest_tables(spark: SparkSession, folder: str, out_root: str,
                   tables: tuple[str, ...] = RAW_TABLES) -> DataFrame:
     """Ingest every table found in ``folder`` into snapshots under

@@ -49,3 +49,21 @@ def test_jdbc_round_trip(spark):
 def test_cleanup_writes_the_database_table(spark):
     out = shopping.shopping_table_cleanup(spark, dataset("sf0.001"), jdbc_url=DERBY, jdbc_table="CUSTOMER")
     assert read_jdbc(spark, DERBY, table="CUSTOMER").count() == out.count()
+
+
+def test_load_all_tables_is_lazy_and_lenient(spark):
+    from emporium.sources.ingest import load_all_tables
+
+    tables = load_all_tables(spark, dataset("sf0.001"))
+    assert len(tables) == 10 and tables["mkt_orders"].count() > 0
+    with pytest.raises(FileNotFoundError):
+        load_all_tables(spark, "/nonexistent/raw-folder")
+
+
+def test_wide_rf_grid(spark):
+    from emporium.plans.rfm import rf_grid_wide, rfm_customers
+    from emporium.sources.market import Market
+
+    wide = rf_grid_wide(rfm_customers(Market(spark, dataset("sf0.001")))).collect()
+    assert [r.R_score for r in wide] == [5, 4, 3, 2, 1]
+    assert all(r["1"] is not None for r in wide)
