@@ -44,7 +44,12 @@ def pct(num: str | Column, den: str | Column) -> Column:
 
 def epoch_micros(ts: str | Column) -> Column:
     """Microseconds since 1970-01-01 of a wall-clock timestamp, zone-free."""
-    return F.timestamp_diff("MICROSECOND", F.lit(EPOCH).cast("timestamp_ntz"), col(ts))
+    return F.timestamp_diff("MICROSECOND", ntz_literal(EPOCH), col(ts))
+
+
+def ntz_literal(value: _dt.datetime) -> Column:
+    """A wall-clock timestamp literal, independent of any time zone."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
 
 
 def fractional_days(start: str | Column, end: str | Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import fractional_days
+from emporium.functions.columns import fractional_days, ntz_literal
 from emporium.operators.lines import ORDER_KEY
 from emporium.sources.market import Market
 
@@ -88,7 +88,7 @@ def review_score_model(spark: SparkSession, base: str, cutoff: _dt.datetime = CU
     # state from earlier jobs (such as row-count observations) out of them.
     spark = spark.newSession()
     data = labelled_orders(Market(spark, base))
-    cut = F.lit(cutoff).cast("timestamp_ntz")
+    cut = ntz_literal(cutoff)
     model = fit_low_review_model(data.where(F.col("order_purchase_timestamp") < cut))
     scored = model.transform(data.where(F.col("order_purchase_timestamp") >= cut))
     return scored.select(ORDER_KEY, vector_to_array("probability")[1].alias("p_low"))

@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from emporium.functions.columns import ntz_literal
 from emporium.plans.review_model import CUTOFF, review_score_model
 from tests.conftest import dataset
 
@@ -29,7 +30,7 @@ def test_held_out_auc(spark):
     rows = scored.join(labels, "order_id").collect()
     assert all(0.0 <= r.p_low <= 1.0 for r in rows)
     orders = spark.read.parquet(f"{base}/mkt_orders.parquet")
-    later = orders.where(F.col("order_purchase_timestamp") >= F.lit(CUTOFF).cast("timestamp_ntz")) \
+    later = orders.where(F.col("order_purchase_timestamp") >= ntz_literal(CUTOFF)) \
         .join(labels, "order_id", "left_semi").count()
     assert len(rows) == later
     assert _auc([(r.p_low, r.y) for r in rows]) >= 0.6
