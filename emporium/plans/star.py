@@ -124,10 +124,12 @@ def _pk_check(df: DataFrame, table: str, keys: list[str]) -> DataFrame:
 
 
 def _fk_check(fact: DataFrame, dim: DataFrame, column: str, dim_table: str) -> DataFrame:
-    """Fact rows whose non-null key is absent from the dimension."""
-    orphans = (fact.select(column).where(F.col(column).isNotNull())
-               .join(dim.select(column).distinct(), column, "left_anti"))
-    return orphans.agg(F.count(F.lit(1)).alias("violations")).select(
+    """Fact rows whose non-null key is absent from the dimension.  Fact keys
+    are counted per distinct value first (map-side), so the anti-join moves
+    one row per product, seller or day rather than one per line."""
+    keys = fact.where(F.col(column).isNotNull()).groupBy(column).agg(F.count(F.lit(1)).alias("_n"))
+    orphans = keys.join(dim.select(column).distinct(), column, "left_anti")
+    return orphans.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("long").alias("violations")).select(
         F.lit("fk_" + column).alias("check_name"), F.lit("fact_order_item").alias("table_name"), "violations")
 
 
