@@ -29,19 +29,27 @@ def _orders_with_lines(m: Market, lines: DataFrame | None = None) -> DataFrame:
     return per.join(pay, ORDER_KEY, "left").join(rev, ORDER_KEY, "left")
 
 
-def _line_weighted(c: str) -> F.Column:
-    return F.col(c) * F.col("n_lines")
+PAYMENT_BASES = ("line", "order")
 
 
-def kpi_overview(spark: SparkSession, base: str) -> DataFrame:
+def _line_weighted(c: str, basis: str = "line") -> F.Column:
+    """The order value ``c`` counted once per line (``line``, as the
+    dashboard shows it) or once per order (``order``)."""
+    if basis not in PAYMENT_BASES:
+        raise ValueError(f"payment_basis must be one of {PAYMENT_BASES}")
+    return F.col(c) * F.col("n_lines") if basis == "line" else F.col(c)
+
+
+def kpi_overview(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Headline row: orders, line-weighted revenue, order value, buyer keys, review."""
     orders = _orders_with_lines(Market(spark, base))
-    reviewed_lines = F.sum(F.when(F.col("review_score").isNotNull(), F.col("n_lines")))
+    weight = F.col("n_lines") if payment_basis == "line" else F.lit(1)
+    reviewed_lines = F.sum(F.when(F.col("review_score").isNotNull(), weight))
     return orders.agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.sum(_line_weighted("payment_value")).cast(MONEY).alias("total_revenue"),
+        F.sum(_line_weighted("payment_value", payment_basis)).cast(MONEY).alias("total_revenue"),
         F.count_distinct("customer_id").alias("active_customers"),
-        (F.sum(_line_weighted("review_score")) / reviewed_lines).alias("avg_review_score"),
+        (F.sum(_line_weighted("review_score", payment_basis)) / reviewed_lines).alias("avg_review_score"),
     ).select("total_orders", "total_revenue",
              F.try_divide(F.col("total_revenue").cast("double"),
                           F.when(F.col("total_orders") > 0, F.col("total_orders"))).alias("aov"),
@@ -68,11 +76,11 @@ FROM fl
 """
 
 
-def revenue_by_month(spark: SparkSession, base: str) -> DataFrame:
+def revenue_by_month(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Monthly line-weighted revenue, distinct orders and growth."""
     orders = _orders_with_lines(Market(spark, base))
     per = orders.groupBy(F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")).agg(
-        F.sum(_line_weighted("payment_value")).alias("revenue"), F.count(F.lit(1)).alias("order_count"))
+        F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"), F.count(F.lit(1)).alias("order_count"))
     w = Window.orderBy("year", "month")
     return per.select("year", "month", F.make_date("year", "month", F.lit(1)).alias("month_start"),
                       F.col("revenue").cast(MONEY).alias("revenue"), "order_count",
@@ -125,13 +133,13 @@ def state_positions(geo_dim: DataFrame) -> DataFrame:
         F.avg("geolocation_lat").alias("lat"), F.avg("geolocation_lng").alias("lng"))
 
 
-def revenue_by_state(spark: SparkSession, base: str) -> DataFrame:
+def revenue_by_state(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Line-weighted revenue, orders and people per buyer state, with the
     state's mean zip position."""
     m = Market(spark, base)
     orders = _orders_with_lines(m).join(buyers(m), "customer_id", "inner")
     per_person = orders.groupBy("customer_state", "customer_unique_id").agg(
-        F.sum(_line_weighted("payment_value")).alias("revenue"), F.count(F.lit(1)).alias("orders"))
+        F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     per = per_person.groupBy("customer_state").agg(
         F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("orders").cast("long").alias("orders"),
         F.count(F.lit(1)).alias("customers"))
@@ -182,10 +190,10 @@ FROM k
 """
 
 
-def payment_type_split(spark: SparkSession, base: str) -> DataFrame:
+def payment_type_split(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Line-weighted revenue per payment type, unrounded, with its share."""
     orders = _orders_with_lines(Market(spark, base)).where(F.col("payment_type").isNotNull())
-    per = orders.groupBy("payment_type").agg(F.sum(_line_weighted("payment_value")).alias("revenue"))
+    per = orders.groupBy("payment_type").agg(F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("payment_type", F.col("revenue").cast(MONEY).alias("revenue"),
                       round_half_up(F.try_divide(F.col("revenue") * 100, F.when(total != 0, total)), 2)

@@ -270,3 +270,24 @@ def test_rfm_with_a_fixed_snapshot_and_a_missing_metric(spark):
     scored = {r.customer_unique_id: r for r in rfm.score_rfm(people).collect()}
     assert scored["b"].R_score == 3
     assert (scored["a"].R_score, scored["c"].R_score) == (5, 1)
+
+
+def test_order_payment_basis_counts_each_order_once(spark):
+    base = write_tables(spark, {
+        "mkt_orders": [order("o1", "c1", D(2018, 1, 5)), order("o2", "c2", D(2018, 1, 6))],
+        "mkt_customers": [buyer("c1", "u1"), buyer("c2", "u2")],
+        "mkt_order_items": [line("o1", 1, 10), line("o1", 2, 10), line("o1", 3, 10), line("o2", 1, 10)],
+        "mkt_order_payments": [payment("o1", 1, 60), payment("o1", 2, 40, "voucher"), payment("o2", 1, 5)],
+        "mkt_order_reviews": [review("r1", "o1", 5), review("r2", "o2", 1)],
+    })
+    line_kpi = dashboard.kpi_overview(spark, base).first()
+    order_kpi = dashboard.kpi_overview(spark, base, payment_basis="order").first()
+    assert line_kpi.total_revenue == Decimal("305.00") and order_kpi.total_revenue == Decimal("105.00")
+    assert line_kpi.avg_review_score == 4.0 and order_kpi.avg_review_score == 3.0
+    split = {r.payment_type: r.revenue for r in dashboard.payment_type_split(spark, base, payment_basis="order").collect()}
+    assert split == {"credit_card": Decimal("105.00")}
+    try:
+        dashboard.kpi_overview(spark, base, payment_basis="weird")
+        raise AssertionError("unknown basis should raise")
+    except ValueError:
+        pass
