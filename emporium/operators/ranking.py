@@ -118,14 +118,18 @@ def _split_points(df: DataFrame, keys: Sequence[Key], n: int, buckets: int, seed
 
 def prefix_sums(df: DataFrame, keys: Sequence[Key], *, weight: str | None = None,
                 out: str = "_pos", rows_per_bucket: int = ROWS_PER_BUCKET,
-                seed: int = 7) -> tuple[DataFrame, int]:
+                seed: int = 7, checkpointed: bool = False) -> tuple[DataFrame, int]:
     """Inclusive running total of ``weight`` (1 per row when None) along the
     total order ``keys``; returns the frame with column ``out`` and the row
     count.  ``keys`` must order the rows completely (end with a unique key)
-    for the running total to be well defined.
+    for the running total to be well defined.  Pass ``checkpointed`` when
+    ``df`` is already a checkpoint, so it is not written twice.
     """
-    checkpoint_dir(df.sparkSession)
-    base = df.checkpoint(eager=True)
+    if checkpointed:
+        base = df
+    else:
+        checkpoint_dir(df.sparkSession)
+        base = df.checkpoint(eager=True)
     n = base.count()
     buckets = 1 if n <= rows_per_bucket else min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
     types = {f.name: f.dataType for f in base.schema.fields}
