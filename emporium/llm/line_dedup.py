@@ -19,7 +19,8 @@ from emporium.llm.minhash import band_keys, bands_for, candidate_groups, mixed,
 from emporium.llm.texts import blocks, documents, settled
 from emporium.llm.verified import similar_links
 
-SHINGLE, THRESHOLD, RECALL, BAND_ROWS = 8, 0.8, 0.985, 5
+SHINGLE, THRESHOLD, RECALL, BAND_ROWS = 8, 0.8, 0.985, 5  # SHINGLE is a power of two
+BLOCK = 1 << 18  # characters hashed at a time
 
 
 def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -27,13 +28,13 @@ def shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     padded = [x.ljust(SHINGLE, "\n") for x in lines]
     points = np.frombuffer("".join(padded).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     n = np.array([len(x) for x in padded], np.int64)
-    code = np.zeros(len(points), np.uint64)
-    for k in range(SHINGLE):
-        code[:len(points) - k] = code[:len(points) - k] * np.uint64(0x100000001B3) + points[k:]
-    inside = np.ones(len(points), bool)
-    ends = np.cumsum(n)
+    code, reach = points, 1
+    while reach < SHINGLE:  # each step joins two halves
+        code = code[:-reach] * np.uint64(pow(0x100000001B3, reach, 1 << 64)) + code[reach:]
+        reach *= 2
+    inside = np.ones(len(code), bool)
     for k in range(1, SHINGLE):
-        inside[ends - k] = False
+        inside[np.cumsum(n)[:-1] - k] = False
     return mixed(code[inside]), n - SHINGLE + 1
 
 
@@ -51,7 +52,7 @@ def first_lines(docs: DataFrame, threshold: float) -> DataFrame:
     size = BAND_ROWS * bands_for(threshold, BAND_ROWS, RECALL)
 
     def keys(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(frames):
+        for part in blocks(frames, chars=BLOCK):
             if lines := list({x for t in part["text"] for _, x in filled_lines(t)}):
                 yield pd.DataFrame({"item": line_ids(lines),
                                     "keys": list(band_keys(signatures(*shingles(lines), size), BAND_ROWS))})

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 
 from emporium.llm.minhash import mixed
 from emporium.llm.suffix_sort import ByteHashes, sorted_suffixes
-from emporium.llm.texts import blocks, documents, settled
+from emporium.llm.texts import blocks, documents, release, settled
 
-LENGTH, ANCHOR = 200, 100
+LENGTH, ANCHOR = 200, 64
 SPAN = LENGTH - ANCHOR + 1
-GROUP_STRETCHES, BATCH_WINDOWS = 2048, 400_000  # stretches of an anchor sorted together; windows sorted in one go
+GROUP_STRETCHES, BATCH_WINDOWS = 4096, 400_000  # stretches of an anchor sorted together; windows sorted in one go
+BLOCK = 1 << 19  # characters hashed at a time
 ROW = "doc_id {}, mark long, start long, windows int"
 
 
@@ -60,7 +61,7 @@ def stretches(texts: list[bytes]) -> pd.DataFrame:
 
 def all_stretches(docs: DataFrame, kind: str) -> DataFrame:
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(frames):
+        for part in blocks(frames, chars=BLOCK):
             found = stretches([t.encode() for t in part["text"]])
             rows = part[["doc_id", "mark"]].iloc[found["text"]].reset_index(drop=True)
             yield pd.concat([rows, found.drop(columns=["text", "lead"])], axis=1)
@@ -70,6 +71,9 @@ def all_stretches(docs: DataFrame, kind: str) -> DataFrame:
 
 def repeated_windows(frame: pd.DataFrame) -> pd.DataFrame:
     """anchor, body, low and high: runs of windows, counted within their stretch, that stand elsewhere too."""
+    copies = frame.groupby(["anchor", "part", "body"], sort=False)["n"].transform("sum").to_numpy()
+    first = ~frame.duplicated(["anchor", "part", "body"])
+    frame, copies = frame[first].reset_index(drop=True), copies[first]
     texts = frame["bytes"].tolist()
     hashes = ByteHashes(np.frombuffer(b"".join(texts), np.uint8))
     lengths = np.array([len(t) for t in texts], np.int64)
@@ -88,7 +92,7 @@ def repeated_windows(frame: pd.DataFrame) -> pd.DataFrame:
     one, two = order[:-1], order[1:]
     close = np.flatnonzero((cells[one] == cells[two]) & hashes.agree(starts[one], starts[two], LENGTH))
     close = close[hashes.same_bytes(starts[one[close]], starts[two[close]], LENGTH)]
-    repeated = np.zeros(len(owner), bool)
+    repeated = copies[owner] > 1
     repeated[one[close]] = repeated[two[close]] = True
     hit = np.flatnonzero(repeated)
     new = np.append(True, (owner[hit][1:] != owner[hit][:-1]) | (np.diff(offset[hit]) > 1))[:len(hit)]
@@ -98,14 +102,13 @@ def repeated_windows(frame: pd.DataFrame) -> pd.DataFrame:
     return rows.assign(low=offset[hit[first]], high=offset[hit[last]])
 
 
-def dealt_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """A row for each part of its anchor's windows that a stretch has windows in."""
-    for frame in frames:
-        rows = []
-        for anchor, body, lead, data, parts in frame.itertuples(index=False):
-            mine = [0] if parts == 1 else np.unique(mixed(ByteHashes(np.frombuffer(data, np.uint8)).windows(LENGTH)) % np.uint64(parts))
-            rows += [(anchor, body, lead, data, parts, int(p)) for p in mine]
-        yield pd.DataFrame(rows, columns=["anchor", "body", "lead", "bytes", "parts", "part"])
+def dealt_out(rows: pd.DataFrame) -> pd.DataFrame:
+    """Equal stretches as one row with their number ``n``, for each part of the anchor's windows that they have."""
+    rows = rows.assign(n=rows.groupby(["anchor", "body"], sort=False)["anchor"].transform("size"))
+    rows = rows.drop_duplicates(["anchor", "body"])
+    parts = [[0] if p == 1 else np.unique(mixed(ByteHashes(np.frombuffer(data, np.uint8)).windows(LENGTH)) % np.uint64(p)).astype(int)
+             for data, p in zip(rows["bytes"], rows["parts"], strict=True)]
+    return rows.assign(part=parts).explode("part").astype({"part": np.int64})
 
 
 def sorted_groups(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -127,35 +130,31 @@ def repeated_ranges(docs: DataFrame, kind: str) -> DataFrame:
     """doc_id, mark, start and stop of byte ranges that repeated windows cover."""
     anchors = all_stretches(docs, kind).groupBy("anchor").agg(
         F.count("*").alias("n"), F.min("body").alias("least"), F.max("body").alias("most")).where("n > 1").select(
-        "anchor", (F.col("least") != F.col("most")).alias("differ"))
-    hits = settled(all_stretches(docs, kind).drop("body").join(anchors, "anchor"))
-    whole = hits.where("not differ").select("doc_id", "mark", "start", (F.col("start") + F.col("windows") + LENGTH - 1).alias("stop"))
+        "anchor", F.when(F.col("least") != F.col("most"), F.ceil(F.col("n") / GROUP_STRETCHES)).otherwise(0).alias("parts"))
+    hits = settled(all_stretches(docs, kind).join(anchors, "anchor"))
+    stop = F.col("start") + F.col("windows") + LENGTH - 1
+    whole = hits.where("parts = 0").select("doc_id", "mark", "start", stop.alias("stop"))
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in blocks(frames):
+        for part in blocks(frames, chars=BLOCK):
             texts = [t.encode() for t in part["text"]]
             found = stretches(texts)
-            wanted = [set(map(int, s)) for s in part["starts"]]
-            found = found[[s in wanted[t] for t, s in zip(found["text"], found["start"], strict=True)]]
+            wanted = [{x["start"]: x["parts"] for x in places} for places in part["places"]]
+            found["parts"] = [wanted[t].get(s, 0) for t, s in zip(found["text"], found["start"], strict=True)]
+            found = found[found["parts"] > 0]
             data = [texts[t][s:s + w + LENGTH - 1] for t, s, w in zip(found["text"], found["start"], found["windows"], strict=True)]
-            rows = part[["doc_id", "mark"]].iloc[found["text"]].reset_index(drop=True)
-            yield pd.concat([rows, found[["start", "anchor", "body", "lead"]].reset_index(drop=True)], axis=1).assign(bytes=data)
-
-    places = hits.where("differ").groupBy("doc_id", "mark").agg(F.collect_set("start").alias("starts")).select(
-        F.struct("doc_id", "mark").alias("_at"), "starts")
-    pieces = settled(docs.join(places, F.struct("doc_id", "mark") == F.col("_at")).select("doc_id", "mark", "text", "starts").mapInPandas(
-        cut, f"doc_id {kind}, mark long, start long, anchor long, body long, lead int, bytes binary"))
-    bodies = pieces.groupBy("anchor", "body").agg(F.count("*").alias("n"), F.first("lead").alias("lead"), F.first("bytes").alias("bytes"))
-    sizes = bodies.groupBy("anchor").agg(F.ceil(F.count("*") / GROUP_STRETCHES).cast("long").alias("parts"))
-    n = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = bodies.join(sizes, "anchor").select("anchor", "body", "lead", "bytes", "parts").mapInPandas(
-        dealt_out, "anchor long, body long, lead int, bytes binary, parts long, part long")
-    alike = dealt.repartition(n, "anchor", "part").sortWithinPartitions("anchor", "part").mapInPandas(
+            yield dealt_out(found[["anchor", "body", "lead", "parts"]].assign(bytes=data))
+
+    places = hits.where("parts > 0").groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "parts")).alias("places")).select(
+        F.struct("doc_id", "mark").alias("_at"), "places")
+    dealt = docs.join(places, F.struct("doc_id", "mark") == F.col("_at")).select("text", "places").mapInPandas(
+        cut, "anchor long, body long, lead int, parts long, bytes binary, n long, part long")
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    alike = dealt.repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part").mapInPandas(
         sorted_groups, "anchor long, body long, low int, high int")
-    copies = bodies.where("n > 1").select("anchor", "body", F.lit(0).alias("low"), (F.length("bytes") - LENGTH).cast("int").alias("high"))
-    partly = pieces.select("doc_id", "mark", "start", "anchor", "body").join(alike.unionByName(copies), ["anchor", "body"]).select(
+    partly = hits.where("parts > 0").join(alike, ["anchor", "body"]).select(
         "doc_id", "mark", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("stop"))
-    return whole.unionByName(partly)
+    return settled(whole.unionByName(partly).select("doc_id", "mark", F.col("start").cast("int"), F.col("stop").cast("int")))
 
 
 def without_repeated_bytes(docs: DataFrame) -> DataFrame:
@@ -167,7 +166,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.xxhash64(text).alias("mark"))
+    rows = docs.select("doc_id", text.alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 24)).alias("mark"))  # tells rows with one doc_id apart
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks(frames):
@@ -185,7 +184,9 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
                 out.append((len(data), removed, spans, hashlib.sha256(left).hexdigest(), left))
             yield pd.concat([part[["doc_id"]], pd.DataFrame(out, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])], axis=1)
 
-    ranges = repeated_ranges(rows, kind).groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")).select(
+    found = repeated_ranges(rows, kind)
+    release(docs.sparkSession)
+    ranges = found.groupBy("doc_id", "mark").agg(F.collect_set(F.struct("start", "stop")).alias("ranges")).select(
         F.struct("doc_id", "mark").alias("_at"), "ranges")
     return rows.join(ranges, F.struct("doc_id", "mark") == F.col("_at"), "left").select("doc_id", "text", "ranges").mapInPandas(
         run, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")

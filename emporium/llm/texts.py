@@ -20,16 +20,20 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{base}/documents.parquet")
 
 
+def release(spark: SparkSession) -> None:
+    """Lets Spark delete the shuffle and checkpoint files of steps that nothing refers to any more."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
-    Lost executors then cost no recomputation of earlier steps.  Collecting
-    garbage lets Spark delete the shuffle files of the steps that ended.
+    Lost executors then cost no recomputation of earlier steps.
     """
     checkpoint_dir(df.sparkSession)
     out = df.checkpoint()
-    gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
+    release(df.sparkSession)
     return out
 
 

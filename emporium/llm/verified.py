@@ -13,12 +13,16 @@ from emporium.llm.components import union_find
 from emporium.llm.minhash import runs
 
 BLOCK_ITEMS, BLOCK_SIZE = 1024, 1 << 23  # items and characters of a group that one task compares with each other at a time
-COLUMNS = 4096
+COLUMNS, BATCH_CHARS = 4096, 1 << 21
 
 
 def similar_pairs(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """Places of all pairs of distinct-valued sets whose Jaccard similarity is ``threshold`` or more."""
     sizes = np.array([len(s) for s in sets])
+    if len(sets) == 2:
+        common = len(np.intersect1d(*sets, assume_unique=True))
+        near = np.zeros(int(common >= threshold * (sizes.sum() - common) - 1e-3), np.int64)
+        return near, near + 1
     members, places = np.unique(np.concatenate(sets), return_inverse=True)
     owner = np.repeat(np.arange(len(sets)), sizes)
     shared = np.bincount(places, minlength=len(members)) > 1
@@ -38,6 +42,12 @@ def similar_pairs(sets: list[np.ndarray], threshold: float) -> tuple[np.ndarray,
     return np.nonzero(np.triu(common >= np.float32(threshold) * union - 1e-3, 1))
 
 
+def group_runs(frame: pd.DataFrame) -> list[tuple[int, int]]:
+    """Where each (group, low, high) of the ordered ``frame`` starts and ends."""
+    _, starts, stops = runs(frame.groupby(["group", "low", "high"], sort=False).ngroup().to_numpy())
+    return list(zip(starts.tolist(), stops.tolist(), strict=True))
+
+
 def similar_links(items: DataFrame, grams: Callable[[list[str]], list[np.ndarray]], threshold: float) -> DataFrame:
     """item, root and n_links for ``items`` (item, group: long, text), compared with all others of their group.
 
@@ -55,32 +65,35 @@ def similar_links(items: DataFrame, grams: Callable[[list[str]], list[np.ndarray
     n = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
-        frame = frame.drop_duplicates("item")
-        one, two = similar_pairs(grams(frame["text"].tolist()), threshold)
+        """Links within each of the groups that ``frame`` holds one after the other."""
+        frame = frame.drop_duplicates(["group", "low", "high", "item"])
+        sets, pairs = grams(frame["text"].tolist()), []
+        for start, stop in group_runs(frame):
+            if stop - start > 1:
+                one, two = similar_pairs(sets[start:stop], threshold)
+                pairs.append((one + start, two + start))
+        one, two = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*pairs, strict=True)) if pairs else (np.zeros(0, np.int64),) * 2
         block, item = frame["block"].to_numpy(), frame["item"].to_numpy()
-        if frame["low"].iloc[0] != frame["high"].iloc[0]:  # pairs within a block are compared where it meets itself
-            across = block[one] != block[two]
-            one, two = one[across], two[across]
+        # Pairs within a block are compared where it meets itself.
+        here = (block[one] != block[two]) | (frame["low"].to_numpy() == frame["high"].to_numpy())[one]
+        one, two = one[here], two[here]
         links = np.bincount(np.concatenate([one, two]), minlength=len(item))
         nodes, roots = union_find(item[one], item[two])
-        out = pd.DataFrame({"item": item, "n_links": links})[links > 0]
-        return out.merge(pd.DataFrame({"item": nodes, "root": roots}), on="item")[["item", "root", "n_links"]]
+        linked = np.flatnonzero(links)
+        return pd.DataFrame({"item": item[linked], "root": roots[np.searchsorted(nodes, item[linked])], "n_links": links[linked]})
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held: list[pd.DataFrame] = []
-        key = None
         for frame in frames:
-            place = frame.groupby(["group", "low", "high"], sort=False).ngroup().to_numpy()
-            for _, start, stop in zip(*runs(place), strict=True):
-                part = frame.iloc[start:stop]
-                now = tuple(part[["group", "low", "high"]].iloc[0])
-                if now != key and held:
-                    yield compare(pd.concat(held))
-                    held = []
-                key = now
-                held.append(part)
-        if held:
-            yield compare(pd.concat(held))
+            held.append(frame)
+            if sum(h["text"].str.len().sum() for h in held) >= BATCH_CHARS:
+                rows = pd.concat(held, ignore_index=True)
+                last = group_runs(rows)[-1][0]
+                if last:
+                    yield compare(rows.iloc[:last])
+                held = [rows.iloc[last:]]
+        if held and len(rows := pd.concat(held, ignore_index=True)):
+            yield compare(rows)
 
     return dealt.repartition(n, "group", "low", "high").sortWithinPartitions("group", "low", "high").mapInPandas(
         run, "item long, root long, n_links long")
