@@ -78,5 +78,6 @@ def candidate_groups(items: DataFrame) -> DataFrame:
     """
     keyed = items.select("item", F.explode("keys").alias("key"))
     hubs = keyed.groupBy("key").agg(F.min("item").alias("hub"), F.max("item").alias("last")).where("hub < last")
-    links = keyed.join(hubs.select("key", "hub").hint("shuffle_hash"), "key")  # few keys are shared.where("item > hub").select(F.col("item").alias("a"), F.col("hub").alias("b"))
+    few = hubs.select("key", "hub").hint("shuffle_hash")  # most keys have one item
+    links = keyed.join(few, "key").where("item > hub").select(F.col("item").alias("a"), F.col("hub").alias("b"))
     return connected(links).select(F.col("node").alias("item"), F.col("root").alias("group"))
