@@ -59,7 +59,8 @@ def learn_profiles(labelled: DataFrame) -> dict[str, np.ndarray]:
             for lang, text in zip(part["lang"], part["text"], strict=True):
                 if (v := text_vector(text)) is not None:
                     sums[lang] = sums.get(lang, 0) + v.astype(np.float64)
-        yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"lang": list(sums), "bundle": list(sums.values())})
 
     parts = labelled.where("lang is not null and text is not null").select("lang", "text").mapInPandas(
         run, "lang string, bundle array<double>")
