@@ -23,10 +23,6 @@ def col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money(c: str | Column) -> Column:
-    return col(c).cast(MONEY)
-
-
 def round_half_up(c: str | Column, scale: int = 2) -> Column:
     """Round half away from zero."""
     return F.round(col(c), scale)
@@ -37,9 +33,23 @@ def round_half_even(c: str | Column, scale: int = 2) -> Column:
     return F.bround(col(c), scale)
 
 
-def pct(num: str | Column, den: str | Column) -> Column:
-    """100 × num ÷ den; null when den is 0 or null."""
-    return F.try_divide(col(num) * F.lit(100), col(den))
+def rounded_ratio(num: str | Column, den: str | Column, scale: int = 2, *, half_even: bool = False) -> Column:
+    """num ÷ den rounded once to ``scale`` places; null when den is 0 or null.
+
+    Decimal division keeps few places when its operands are wide, and rounding
+    its result again can go the wrong way.  This takes the whole quotient and
+    decides by the exact remainder.  Both arguments may have two decimals.
+    """
+    whole = DecimalType(38, 0)
+    over = (col(num).cast("decimal(30,2)") * F.lit(10 ** (scale + 2)).cast("decimal(8,0)")).cast(whole)
+    under = F.abs((col(den).cast("decimal(30,2)") * F.lit(100).cast("decimal(3,0)")).cast(whole))
+    size = F.abs(over)
+    rest = F.when(under != 0, size % under)
+    quotient = F.when(under != 0, F.try_divide((size - rest).cast(whole), under)).cast(whole)
+    twice = rest * 2
+    up = (twice > under) | ((twice == under) & (quotient % 2 == 1)) if half_even else twice >= under
+    sign = F.when((over < 0) != (col(den) < 0), -1).otherwise(1)
+    return ((quotient + F.when(up, 1).otherwise(0)) * sign).cast("decimal(28,0)") / F.lit(10 ** scale).cast("decimal(5,0)")
 
 
 def epoch_micros(ts: str | Column) -> Column:

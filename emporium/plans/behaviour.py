@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, round_half_up
+from emporium.functions.columns import MONEY, rounded_ratio
 from emporium.operators.lines import ORDER_KEY, buyers, order_lines, with_seller_state
 from emporium.operators.ranking import asc, row_numbers
 from emporium.plans.profiling import column_profile
@@ -37,8 +37,8 @@ def delivery_lane_times(spark: SparkSession, base: str) -> DataFrame:
         F.sum(F.col("_days") * F.col("_lines")).alias("_d"), F.sum(F.col("_on_time") * F.col("_lines")).alias("_o"))
     return lanes.select(
         "seller_state", "customer_state", "n_lines", "n_orders",
-        round_half_up(F.col("_d").cast("decimal(38,0)") / F.col("n_lines"), 2).cast(MONEY).alias("avg_delivery_days"),
-        round_half_up(F.col("_o").cast("decimal(38,0)") * 100 / F.col("n_lines"), 2).cast(MONEY).alias("on_time_pct"))
+        rounded_ratio("_d", "n_lines").cast(MONEY).alias("avg_delivery_days"),
+        rounded_ratio(F.col("_o") * 100, "n_lines").cast(MONEY).alias("on_time_pct"))
 
 
 DELIVERY_LANE_TIMES_SQL = """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, round_half_up
+from emporium.functions.columns import MONEY, round_half_up, rounded_ratio
 from emporium.operators.lines import ORDER_KEY, buyers, order_lines, order_payments, order_reviews, with_category
 from emporium.plans.sales import growth_pct
 from emporium.plans.star import dim_geolocation
@@ -111,7 +111,7 @@ def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select(
         "category", F.col("revenue").cast(MONEY).alias("revenue"),
-        round_half_up(F.try_divide(F.col("revenue") * 100, F.when(total != 0, total)), 2).cast(MONEY).alias("pct_of_total"),
+        rounded_ratio(F.col("revenue") * 100, total).cast(MONEY).alias("pct_of_total"),
         "order_count",
         round_half_up(F.try_divide(F.col("_rs").cast("decimal(20,0)"), F.col("_rn")), 2).cast(MONEY).alias("avg_review"))
 
@@ -196,8 +196,7 @@ def payment_type_split(spark: SparkSession, base: str, payment_basis: str = "lin
     per = orders.groupBy("payment_type").agg(F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("payment_type", F.col("revenue").cast(MONEY).alias("revenue"),
-                      round_half_up(F.try_divide(F.col("revenue") * 100, F.when(total != 0, total)), 2)
-                      .cast(MONEY).alias("pct_of_total"))
+                      rounded_ratio(F.col("revenue") * 100, total).cast(MONEY).alias("pct_of_total"))
 
 
 PAYMENT_TYPE_SPLIT_SQL = _LINE_BASE + """,

@@ -178,13 +178,13 @@ def reconciliation(m: Market) -> DataFrame:
     items = m.items.groupBy(ORDER_KEY).agg(F.sum(F.col("price") + F.col("freight_value")).alias("item_total"))
     pays = m.payments.groupBy(ORDER_KEY).agg(F.sum("payment_value").alias("payment_total"))
     r = items.join(pays, ORDER_KEY).withColumn("discrepancy", F.col("payment_total") - F.col("item_total"))
-    pct = F.when(F.col("item_total") > 0, F.abs("discrepancy") * 100 / F.col("item_total")).otherwise(F.lit(0))
+    share = F.abs("discrepancy").cast("double") * 100 / F.col("item_total").cast("double")
+    pct = F.when(F.col("item_total") > 0, share).otherwise(F.lit(0.0))
+    mismatch = (F.col("item_total") > 0) & (F.abs("discrepancy") * 10 > F.col("item_total"))
     return r.select(ORDER_KEY, F.col("item_total").cast(MONEY).alias("item_total"),
                     F.col("payment_total").cast(MONEY).alias("payment_total"),
                     F.col("discrepancy").cast(MONEY).alias("discrepancy"),
-                    pct.alias("_pct")) \
-        .select(ORDER_KEY, "item_total", "payment_total", "discrepancy",
-                F.col("_pct").cast("double").alias("discrepancy_pct"), (F.col("_pct") > 10).alias("mismatch"))
+                    pct.alias("discrepancy_pct"), mismatch.alias("mismatch"))
 
 
 def payment_reconciliation(spark: SparkSession, base: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, round_half_up
+from emporium.functions.columns import MONEY, round_half_up, rounded_ratio
 from emporium.operators.lines import (ORDER_KEY, buyers, distinct_lines, order_lines,
                                       order_payments, with_category, with_seller_state)
 from emporium.operators.quantiles import exact_quantiles
@@ -23,14 +23,13 @@ DEC2 = "decimal(18,2)"
 
 def mean_money(total: str, count: str) -> F.Column:
     """Exact mean ``total ÷ count`` rounded half away from zero to cents."""
-    return round_half_up(F.col(total) / F.col(count), 2).cast(MONEY)
+    return rounded_ratio(total, count).cast(MONEY)
 
 
 def growth_pct(current: F.Column, previous: F.Column) -> F.Column:
     """100 × (current − previous) ÷ previous, half away from zero, 2 dp;
     null for a missing or zero previous value."""
-    ratio = F.try_divide((current - previous) * F.lit(100), F.when(previous != 0, previous))
-    return round_half_up(ratio, 2).cast(MONEY)
+    return rounded_ratio((current - previous) * F.lit(100), previous).cast(MONEY)
 
 
 def top_categories_revenue(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
@@ -355,8 +354,7 @@ def payment_type_revenue(spark: SparkSession, base: str) -> DataFrame:
     per = _line_payment_types(Market(spark, base))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("payment_type", round_half_up("revenue", 2).cast(MONEY).alias("revenue"),
-                      round_half_up(F.try_divide(F.col("revenue") * 100, total), 2)
-                      .cast(MONEY).alias("pct_of_revenue"))
+                      rounded_ratio(F.col("revenue") * 100, total).cast(MONEY).alias("pct_of_revenue"))
 
 
 PAYMENT_TYPE_REVENUE_SQL = """
@@ -459,7 +457,7 @@ def order_value_by_state(spark: SparkSession, base: str) -> DataFrame:
     q = exact_quantiles(orders, "order_value", [0.5, 0.9], ["customer_state"], names=["_p50", "_p90"])
     return stats.join(q.drop("n"), "customer_state").select(
         "customer_state", "n_orders",
-        round_half_up(F.col("_total") / F.col("n_orders"), 2).cast(MONEY).alias("mean_order_value"),
+        rounded_ratio("_total", "n_orders").cast(MONEY).alias("mean_order_value"),
         round_half_up("_p50", 2).cast(MONEY).alias("median_order_value"),
         round_half_up("_p90", 2).cast(MONEY).alias("p90_order_value"))
 
@@ -491,7 +489,7 @@ def category_mix(spark: SparkSession, base: str) -> DataFrame:
     per = with_category(order_lines(m), m).groupBy("category").agg(F.sum("price").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("category", F.col("revenue").cast(MONEY).alias("revenue"),
-                      round_half_up(F.try_divide(F.col("revenue") * 100, total), 2).cast(MONEY).alias("mix_pct"))
+                      rounded_ratio(F.col("revenue") * 100, total).cast(MONEY).alias("mix_pct"))
 
 
 CATEGORY_MIX_SQL = """

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from emporium.functions.columns import MONEY, lookup, round_half_up
+from emporium.functions.columns import MONEY, lookup, round_half_up, rounded_ratio
 from emporium.functions.naming import normalized_names
 from emporium.operators.quantiles import exact_quantiles
 from emporium.operators.skew import hot_keys, join_lookups
@@ -136,7 +136,7 @@ GROUP BY 1 ORDER BY AVG(review_rating) DESC NULLS LAST, item_purchased LIMIT 5
 
 
 def _mean_amount(c: str = "purchase_amount") -> F.Column:
-    return round_half_up(F.sum(c).cast("decimal(38,0)") / F.count(c), 2).cast(MONEY)
+    return rounded_ratio(F.sum(c), F.count(c)).cast(MONEY)
 
 
 def shipping_type_spend(spark: SparkSession, base: str) -> DataFrame:
@@ -169,8 +169,8 @@ SELECT subscription_status, COUNT(*) AS total_customers, CAST(ROUND(AVG(purchase
 def item_discount_rate(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Five items with the highest share of discounted purchases."""
     s = cleaned(spark, base)
-    per = s.groupBy("item_purchased").agg(round_half_up(
-        F.count_if(F.col("discount_applied") == "Yes").cast("decimal(38,0)") * 100 / F.count(F.lit(1)), 2)
+    per = s.groupBy("item_purchased").agg(rounded_ratio(
+        F.count_if(F.col("discount_applied") == "Yes") * 100, F.count(F.lit(1)))
         .cast(MONEY).alias("discount_rate"))
     return per.orderBy(F.desc("discount_rate"), F.asc("item_purchased")).limit(top)
 
