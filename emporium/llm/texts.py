@@ -14,6 +14,8 @@ from emporium.session import checkpoint_dir
 
 #: Characters that a task works on at a time.
 BLOCK_CHARS = 1 << 21
+#: Spark's setting that deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -21,7 +23,7 @@ def documents(spark: SparkSession, base: str) -> DataFrame:
 
 
 def release(spark: SparkSession) -> None:
-    """Lets Spark delete the shuffle and checkpoint files of steps that nothing refers to any more."""
+    """Lets Spark delete the checkpoint files of steps that nothing refers to any more."""
     gc.collect()
     spark.sparkContext._jvm.System.gc()
 
@@ -29,11 +31,18 @@ def release(spark: SparkSession) -> None:
 def settled(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the cluster's shared checkpoint folder.
 
-    Lost executors then cost no recomputation of earlier steps.
+    Lost executors then cost no recomputation of earlier steps, so the shuffle
+    files of those steps are deleted as soon as the checkpoint is complete.
     """
-    checkpoint_dir(df.sparkSession)
-    out = df.checkpoint()
-    release(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        out = df.select("*").checkpoint()  # a plan of its own: ``df`` keeps its shuffle files
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    release(spark)
     return out
 
 
