@@ -11,7 +11,7 @@ import decimal
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, floor_days, month_start, round_half_even
+from emporium.functions.columns import MONEY, floor_days, month_start, round_half_even, rounded_ratio
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.lines import ORDER_KEY
 from emporium.operators.quantiles import exact_quantiles
@@ -34,7 +34,7 @@ def _table_profile(name: str, df: DataFrame) -> DataFrame:
     return one.select("_rows", F.inline(F.array(*entries))).select(
         F.lit(name).alias("table_name"), "column_name", "dtype", "non_null", nulls.alias("nulls"),
         F.when(F.col("_rows") == 0, F.lit(0.0))
-        .otherwise(round_half_even(nulls.cast("decimal(38,0)") * 100 / F.col("_rows"), 2).cast("double"))
+        .otherwise(rounded_ratio(nulls * 100, "_rows", half_even=True).cast("double"))
         .alias("null_pct"),
         "n_unique")
 
@@ -139,16 +139,17 @@ FROM v GROUP BY 1
 def box_stats(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
     """Quartiles and the most extreme values inside the 1.5·IQR fences."""
     values = _measures(Market(spark, base))
-    q = exact_quantiles(values, "value", [0.25, 0.5, 0.75], ["measure"], names=["q1", "median", "q3"]).select(
-        "measure", *[F.col(c).cast("double").alias(c) for c in ("q1", "median", "q3")])
-    iqr = F.col("q3") - F.col("q1")
-    fenced = q.withColumn("_lo", F.col("q1") - k * iqr).withColumn("_hi", F.col("q3") + k * iqr)
+    q = exact_quantiles(values, "value", [0.25, 0.5, 0.75], ["measure"], names=["q1", "median", "q3"])
+    reach = F.lit(decimal.Decimal(str(k))) * (F.col("q3") - F.col("q1"))
+    # Exact decimal fences, so a value on a fence counts as inside.
+    fenced = q.select("measure", (F.col("q1") - reach).alias("_lo"), (F.col("q3") + reach).alias("_hi"))
     # One row per measure: broadcasting the fences is bounded.
-    v = values.select("measure", F.col("value").cast("double").alias("v")).join(F.broadcast(fenced), "measure")
+    v = values.withColumnRenamed("value", "v").join(F.broadcast(fenced), "measure")
     whiskers = v.groupBy("measure").agg(
         F.min(F.when(F.col("v") >= F.col("_lo"), F.col("v"))).alias("lower_whisker"),
         F.max(F.when(F.col("v") <= F.col("_hi"), F.col("v"))).alias("upper_whisker"))
-    return q.join(whiskers, "measure").select("measure", "q1", "median", "q3", "lower_whisker", "upper_whisker")
+    return q.join(whiskers, "measure").select(
+        "measure", *[F.col(c).cast("double").alias(c) for c in ("q1", "median", "q3", "lower_whisker", "upper_whisker")])
 
 
 BOX_STATS_SQL = _MEASURES_SQL + """,
@@ -201,7 +202,7 @@ def value_frequency(spark: SparkSession, base: str) -> DataFrame:
                   .groupBy(F.col(col_name).cast("string").alias("value")).agg(F.count(F.lit(1)).alias("n")))
         total = F.sum("n").over(Window.partitionBy())
         parts.append(counts.select(F.lit(col_name).alias("column_name"), "value", "n",
-                                   round_half_even(F.col("n").cast("decimal(38,0)") * 100 / total, scale)
+                                   rounded_ratio(F.col("n") * 100, total, scale, half_even=True)
                                    .cast("double").alias("pct")))
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
@@ -221,7 +222,7 @@ def _ranked_top(counts: DataFrame, key: str, top: int, denominator: DataFrame) -
     best = counts.where(F.col(key).isNotNull()).orderBy(F.desc("n"), F.asc(key)).limit(top)
     ranked = best.withColumn("rank", F.row_number().over(Window.orderBy(F.desc("n"), F.asc(key))).cast("int"))
     return ranked.crossJoin(F.broadcast(denominator)).select(
-        "rank", key, "n", round_half_even(F.col("n").cast("decimal(38,0)") * 100 / F.col("_all"), 2)
+        "rank", key, "n", rounded_ratio(F.col("n") * 100, "_all", half_even=True)
         .cast("double").alias("pct"))
 
 
@@ -385,7 +386,7 @@ def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFr
     return per.select("table_name", "column_name",
                       round_half_even("_lo", 2).cast("double").alias("lower_fence"),
                       round_half_even("_hi", 2).cast("double").alias("upper_fence"), "outliers",
-                      round_half_even(F.col("outliers").cast("decimal(38,0)") * 100 / F.col("_rows"), 2)
+                      rounded_ratio(F.col("outliers") * 100, "_rows", half_even=True)
                       .cast("double").alias("pct_of_rows"))
 
 

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from emporium.functions.columns import MONEY, fractional_days, round_half_even
+from emporium.functions.columns import MONEY, fractional_days, round_half_even, rounded_ratio
 from emporium.operators.lines import ORDER_KEY
 from emporium.operators.quantiles import exact_quantiles
 from emporium.plans.star import write_verified
@@ -110,8 +110,8 @@ def review_comment_presence(spark: SparkSession, base: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.sum("review_score").alias("_s"), F.count("review_score").alias("_k"))
     total = F.sum("n").over(Window.partitionBy())
     return per.select("has_comment", "n",
-                      round_half_even(F.col("n").cast("decimal(38,0)") * 100 / total, 1).cast("double").alias("pct"),
-                      round_half_even(F.try_divide(F.col("_s").cast("decimal(38,0)"), F.col("_k")), 2)
+                      rounded_ratio(F.col("n") * 100, total, 1, half_even=True).cast("double").alias("pct"),
+                      rounded_ratio("_s", "_k", half_even=True)
                       .cast("double").alias("avg_score"))
 
 
@@ -139,8 +139,7 @@ def delivery_anomaly_counts(spark: SparkSession, base: str) -> DataFrame:
     one = d.agg(F.count(F.lit(1)).alias("_all"), *[F.count_if(c).alias(name) for name, c in anomalies()])
     rows = F.array(*[F.struct(F.lit(name).alias("anomaly"), F.col(name).alias("n")) for name, _ in anomalies()])
     return one.select("_all", F.inline(rows)).select(
-        "anomaly", "n", F.when(F.col("_all") > 0, round_half_even(
-            F.col("n").cast("decimal(38,0)") * 100 / F.col("_all"), 3).cast("double")).alias("pct_of_delivered"))
+        "anomaly", "n", rounded_ratio(F.col("n") * 100, "_all", 3, half_even=True).cast("double").alias("pct_of_delivered"))
 
 
 _DELIVERED_SQL = """
@@ -204,14 +203,14 @@ SELECT order_id, CAST(item_total AS DECIMAL(18,2)) AS item_total, CAST(payment_t
 
 
 def reconciliation_summary(spark: SparkSession, base: str) -> DataFrame:
-    """Orders compared, mismatches, their share and the median |discrepancy|."""
+    """Orders compared, mismatches, their share and the median |discrepancy|;
+    one row also when no order is on both sides."""
     r = reconciliation(Market(spark, base))
     counts = r.agg(F.count(F.lit(1)).alias("orders_reconciled"), F.count_if("mismatch").alias("mismatches"))
     med = exact_quantiles(r.select(F.abs("discrepancy").alias("a")), "a", [0.5], names=["_med"]).select("_med")
-    return counts.crossJoin(med).select(
+    return counts.join(F.broadcast(med), how="left").select(
         "orders_reconciled", "mismatches",
-        F.when(F.col("orders_reconciled") > 0, round_half_even(
-            F.col("mismatches").cast("decimal(38,0)") * 100 / F.col("orders_reconciled"), 2).cast("double")).alias("mismatch_pct"),
+        rounded_ratio(F.col("mismatches") * 100, "orders_reconciled", half_even=True).cast("double").alias("mismatch_pct"),
         round_half_even("_med", 2).cast("double").alias("median_abs_discrepancy"))
 
 
@@ -224,7 +223,8 @@ SELECT (SELECT COUNT(*) FROM rc) AS orders_reconciled, (SELECT COUNT(*) FILTER (
 
 
 def geolocation_density(spark: SparkSession, base: str) -> DataFrame:
-    """Points per zip prefix and the bounding box of the densest zip."""
+    """Points per zip prefix and the bounding box of the densest zip; one row
+    also for an empty table."""
     g = Market(spark, base).geolocation
     per = g.groupBy("geolocation_zip_code_prefix").agg(F.count(F.lit(1)).alias("n"))
     overall = per.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("zips"), F.max("n").alias("max_points_per_zip"))
@@ -233,8 +233,8 @@ def geolocation_density(spark: SparkSession, base: str) -> DataFrame:
     box = g.join(F.broadcast(densest), g["geolocation_zip_code_prefix"] == densest["densest_zip"]).groupBy("densest_zip").agg(
         F.min("geolocation_lat").alias("min_lat"), F.max("geolocation_lat").alias("max_lat"),
         F.min("geolocation_lng").alias("min_lng"), F.max("geolocation_lng").alias("max_lng"))
-    return overall.crossJoin(box).select(
-        F.col("rows").cast("long").alias("rows"), "zips", (F.col("rows") / F.col("zips")).alias("mean_points_per_zip"),
+    return overall.join(F.broadcast(box), how="left").select(
+        F.coalesce("rows", F.lit(0)).cast("long").alias("rows"), "zips", F.try_divide("rows", "zips").alias("mean_points_per_zip"),
         "max_points_per_zip", "densest_zip", "min_lat", "max_lat", "min_lng", "max_lng")
 
 

@@ -3,8 +3,9 @@
 from decimal import Decimal
 
 from emporium.functions.columns import rounded_ratio
-from emporium.plans import rfm
+from emporium.plans import profiling, quality, rfm
 from tests.conftest import dataset
+from tests.tables import line, write_tables
 
 
 def test_ratios_are_rounded_once(spark):
@@ -19,3 +20,18 @@ def test_ratios_are_rounded_once(spark):
 def test_actions_come_from_the_caller(spark):
     found = {r.segment: r.action for r in rfm.rfm_segment_actions(spark, dataset("sf0.001"), {"Lost": "call"}).collect()}
     assert found and all(a == ("call" if s == "Lost" else "monitor") for s, a in found.items())
+
+
+def test_a_value_on_the_fence_is_inside(spark):
+    # Quartiles 10.00 and 10.02 put the upper fence at exactly 10.05.
+    prices = ["10.00", "10.00", "10.01", "10.02", "10.05"]
+    base = write_tables(spark, {"mkt_order_items": [line("o", i, p) for i, p in enumerate(prices)]})
+    found = {r.measure: r for r in profiling.box_stats(spark, base).collect()}["price"]
+    assert (found.q1, found.q3, found.upper_whisker) == (10.0, 10.02, 10.05)
+
+
+def test_summaries_of_empty_tables_have_one_row(spark):
+    base = write_tables(spark, {"mkt_order_items": [line("o", 1, 5)]})
+    assert [tuple(r) for r in quality.reconciliation_summary(spark, base).collect()] == [(0, 0, None, None)]
+    density = quality.geolocation_density(spark, base).collect()
+    assert [(r.rows, r.zips, r.densest_zip) for r in density] == [(0, 0, None)]
