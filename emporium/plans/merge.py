@@ -42,12 +42,12 @@ def upsert_partition(new_rows: DataFrame, path: str, keys: list[str], staging: s
     """Replace rows with the same key in the partitions that ``new_rows``
     touches, insert the rest and leave every other partition alone."""
     spark = new_rows.sparkSession
-    touched = new_rows.select(PARTITION).distinct()
     # A batch touches the few months of its orders.
-    months = [r[0] for r in touched.collect()]
+    months = [r[0] for r in new_rows.select(PARTITION).distinct().collect()]
     if any(_exists(spark, _partition_dir(path, v)) for v in months):
-        current = spark.read.parquet(path)
-        current = current.join(touched, current[PARTITION].eqNullSafe(touched[PARTITION]), "left_semi")
+        # Literal months prune the scan to the partitions the batch rewrites.
+        known = F.col(PARTITION).isin([v for v in months if v is not None])
+        current = spark.read.parquet(path).where(known | F.col(PARTITION).isNull() if None in months else known)
         kept = current.join(new_rows.select(*keys), keys, "left_anti")
         merged = kept.unionByName(new_rows.select(*current.columns))
         # The merge reads the partition it replaces, so it lands in staging first.
