@@ -70,7 +70,7 @@ def all_stretches(docs: DataFrame, kind: str) -> DataFrame:
 
 
 def repeated_windows(frame: pd.DataFrame) -> pd.DataFrame:
-    """anchor, body, low and high: runs of windows, counted within their stretch, that stand elsewhere too."""
+    """anchor, body, low and high: the first and last window, counted within their stretch, that stand elsewhere too."""
     copies = frame.groupby(["anchor", "part", "body"], sort=False)["n"].transform("sum").to_numpy()
     first = ~frame.duplicated(["anchor", "part", "body"])
     frame, copies = frame[first].reset_index(drop=True), copies[first]
@@ -95,8 +95,7 @@ def repeated_windows(frame: pd.DataFrame) -> pd.DataFrame:
     repeated = copies[owner] > 1
     repeated[one[close]] = repeated[two[close]] = True
     hit = np.flatnonzero(repeated)
-    new = np.append(True, (owner[hit][1:] != owner[hit][:-1]) | (np.diff(offset[hit]) > 1))[:len(hit)]
-    first = np.flatnonzero(new)
+    first = np.flatnonzero(np.append(True, owner[hit][1:] != owner[hit][:-1])[:len(hit)])
     last = np.append(first[1:], len(hit))[:len(first)] - 1
     rows = frame[["anchor", "body"]].iloc[owner[hit[first]]].reset_index(drop=True)
     return rows.assign(low=offset[hit[first]], high=offset[hit[last]])
@@ -150,8 +149,10 @@ def repeated_ranges(docs: DataFrame, kind: str) -> DataFrame:
     dealt = docs.join(places, F.struct("doc_id", "mark") == F.col("_at")).select("text", "places").mapInPandas(
         cut, "anchor long, body long, lead int, parts long, bytes binary, n long, part long")
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The windows of a stretch start less than LENGTH apart, so the bytes that any of them cover are one range.
     alike = dealt.repartition(tasks, "anchor", "part").sortWithinPartitions("anchor", "part").mapInPandas(
-        sorted_groups, "anchor long, body long, low int, high int")
+        sorted_groups, "anchor long, body long, low int, high int").groupBy("anchor", "body").agg(
+        F.min("low").alias("low"), F.max("high").alias("high"))
     partly = hits.where("parts > 0").join(alike, ["anchor", "body"]).select(
         "doc_id", "mark", (F.col("start") + F.col("low")).alias("start"), (F.col("start") + F.col("high") + LENGTH).alias("stop"))
     return settled(whole.unionByName(partly).select("doc_id", "mark", F.col("start").cast("int"), F.col("stop").cast("int")))
