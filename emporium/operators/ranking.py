@@ -1,11 +1,10 @@
 """Exact ordering statistics over a whole table without a single-task window.
 
-An unpartitioned window sends every row to one task.  Instead the total order
-is cut into buckets at split points sampled once and fixed as literals; each
-bucket is ranked by its own window, and the exact row count of every earlier
-bucket is added as an offset.  Bucket membership is a pure function of the
-row, so a re-run task puts every row in the same bucket.  The input is
-checkpointed first so the bucket counts and the windows see the same rows.
+An unpartitioned window sends every row to one task.  Instead Spark deals the
+rows out by key range, each range is ranked by its own window, and the exact
+row count of every earlier range is added as an offset.  The ranges are
+checkpointed with the rows, so the counts and the windows see the same ones,
+also when a task runs again.
 
 Row numbers, NTILE tiles, percent ranks, quantile-bin scores and weighted
 prefix sums all derive from the same prefix-sum primitive.
@@ -13,21 +12,15 @@ prefix sums all derive from the same prefix-sum primitive.
 
 from __future__ import annotations
 
-import functools
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from emporium.operators.skew import hot_keys, join_lookups
 from emporium.session import checkpoint_dir
 
-# Rows per bucket; one bucket is sorted by one task.
-ROWS_PER_BUCKET = 4_000_000
-MAX_BUCKETS = 4096
-SAMPLES_PER_BUCKET = 64
-
 
 @dataclass(frozen=True)
 class Key:
@@ -57,103 +50,29 @@ def desc(column: str, nulls_first: bool | None = None) -> Key:
     return Key(column, False, nulls_first)
 
 
-def _compare(a: tuple, b: tuple, keys: Sequence[Key]) -> int:
-    """Compare two sampled key tuples the way the sort order does."""
-    for x, y, k in zip(a, b, keys):
-        if x is None and y is None:
-            continue
-        if x is None:
-            return -1 if k.first_nulls else 1
-        if y is None:
-            return 1 if k.first_nulls else -1
-        if x == y:
-            continue
-        r = -1 if x < y else 1
-        return r if k.ascending else -r
-    return 0
-
-
-def _at_or_after(keys: Sequence[Key], boundary: tuple, types: dict) -> Column:
-    """Boolean column: the row sorts at or after ``boundary``."""
-    expr = F.lit(True)
-    for k, b in reversed(list(zip(keys, boundary))):
-        c = F.col(k.column)
-        if b is None:
-            greater = c.isNotNull() if k.first_nulls else F.lit(False)
-            equal = c.isNull()
-        else:
-            lit = F.lit(b).cast(types[k.column])
-            beyond = (c > lit) if k.ascending else (c < lit)
-            greater = (c.isNotNull() & beyond) if k.first_nulls else (c.isNull() | beyond)
-            equal = c.isNotNull() & (c == lit)
-        expr = greater | (equal & expr)
-    return expr
-
-
-def _bucket_expr(keys: Sequence[Key], bounds: list[tuple], types: dict) -> Column:
-    """Balanced CASE tree: bucket = number of boundaries at or before the row."""
-
-    def tree(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(_at_or_after(keys, bounds[mid - 1], types), tree(mid, hi)).otherwise(tree(lo, mid - 1))
-
-    return tree(0, len(bounds))
-
-
-def _split_points(df: DataFrame, keys: Sequence[Key], n: int, buckets: int, seed: int) -> list[tuple]:
-    """Sample the sort keys (bounded size) and pick ``buckets - 1`` cut points."""
-    want = SAMPLES_PER_BUCKET * buckets
-    fraction = min(1.0, 2.0 * want / max(n, 1))
-    rows = [tuple(r) for r in df.select(*[k.column for k in keys]).sample(False, fraction, seed).collect()]
-    rows.sort(key=functools.cmp_to_key(lambda a, b: _compare(a, b, keys)))
-    bounds: list[tuple] = []
-    for i in range(1, buckets):
-        cand = rows[min(len(rows) - 1, (i * len(rows)) // buckets)]
-        if not bounds or _compare(bounds[-1], cand, keys) < 0:
-            bounds.append(cand)
-    return bounds
-
-
 def prefix_sums(df: DataFrame, keys: Sequence[Key], *, weight: str | None = None,
-                out: str = "_pos", rows_per_bucket: int = ROWS_PER_BUCKET,
-                seed: int = 7, checkpointed: bool = False) -> tuple[DataFrame, int]:
+                out: str = "_pos", ranges: int | None = None) -> tuple[DataFrame, int]:
     """Inclusive running total of ``weight`` (1 per row when None) along the
     total order ``keys``; returns the frame with column ``out`` and the row
     count.  ``keys`` must order the rows completely (end with a unique key)
-    for the running total to be well defined.  Pass ``checkpointed`` when
-    ``df`` is already a checkpoint, so it is not written twice.
+    for the running total to be well defined.  ``ranges`` defaults to the
+    session's number of shuffle partitions.
     """
-    if checkpointed:
-        base = df
-    else:
-        checkpoint_dir(df.sparkSession)
-        base = df.checkpoint(eager=True)
-    n = base.count()
-    buckets = 1 if n <= rows_per_bucket else min(MAX_BUCKETS, math.ceil(n / rows_per_bucket))
-    types = {f.name: f.dataType for f in base.schema.fields}
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    order = [k.sort_column() for k in keys]
+    ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    base = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
     step = F.lit(1) if weight is None else F.col(weight)
-    if buckets > 1:
-        bounds = _split_points(base, keys, n, buckets, seed)
-        bucket = _bucket_expr(keys, bounds, types)
-    else:
-        bounds = []
-        bucket = F.lit(0)
-    staged = base.withColumn("_bucket", bucket)
-    if bounds:
-        totals = dict(staged.groupBy("_bucket").agg(F.sum(step).alias("t")).collect())
-        offsets, running = [], 0
-        for b in range(len(bounds) + 1):
-            offsets.append(running)
-            running += int(totals.get(b) or 0)
-        offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col("_bucket") + 1)
-    else:
-        offset = F.lit(0).cast("long")
-    w = (Window.partitionBy("_bucket").orderBy(*[k.sort_column() for k in keys])
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    totals = {r["_range"]: r for r in base.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.sum(step).alias("t")).collect()}
+    before, running = [], 0
+    for k in range(ranges):
+        before.append(F.lit(running).cast("long"))
+        running += int(totals[k]["t"] or 0) if k in totals else 0
+    w = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = F.row_number().over(w) if weight is None else F.sum(step).over(w)
-    return staged.withColumn(out, (offset + local).cast("long")).drop("_bucket"), n
+    position = F.element_at(F.array(*before), F.col("_range") + 1) + local
+    return base.withColumn(out, position.cast("long")).drop("_range"), sum(r["n"] for r in totals.values())
 
 
 def row_numbers(df: DataFrame, keys: Sequence[Key], out: str = "_rn", **kw) -> tuple[DataFrame, int]:
@@ -181,19 +100,21 @@ def rank_bin_score(rn: str, n: int, q: int = 5, single: int | None = None) -> Co
     return F.expr(f"CAST(greatest(1, ((`{rn}` - 1) * {q} + {n - 2}) div {n - 1}) AS INT)")
 
 
+def smaller_counts(df: DataFrame, value: str, out: str = "_smaller", **kw) -> DataFrame:
+    """How many rows have a smaller ``value``; nulls sort first."""
+    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
+    ranked, _ = prefix_sums(counts, [asc(value)], weight="_w", out="_cum", **kw)
+    smaller = ranked.where(F.col(value).isNotNull()).select(value, (F.col("_cum") - F.col("_w")).alias(out))
+    # A value shared by a large share of rows takes the broadcast path.
+    joined = join_lookups(df, [(smaller, "left")], value, hot_keys(df, value))
+    return joined.withColumn(out, F.coalesce(out, F.lit(0)))
+
+
 def percent_ranks(df: DataFrame, value: str, out: str = "_prank", **kw) -> DataFrame:
     """Percent rank by ``value`` ascending: rows with a smaller value ÷ (n − 1),
     0 for a single row.  Equal values share the rank."""
-    counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
-    ranked, _ = prefix_sums(counts, [asc(value)], weight="_w", out="_cum", **kw)
-    smaller = ranked.select(value, (F.col("_cum") - F.col("_w")).alias("_smaller"))
     total = df.groupBy().agg(F.count(F.lit(1)).alias("_n"))
-    # Nulls sort first, so nothing is smaller than them; a value shared by a
-    # large share of rows takes the broadcast path.
-    from emporium.operators.skew import hot_keys, join_lookups
-    joined = join_lookups(df, [(smaller.where(F.col(value).isNotNull()), "left")], value, hot_keys(df, value))
-    joined = joined.withColumn("_smaller", F.when(F.col(value).isNull(), F.lit(0)).otherwise(F.col("_smaller")))
-    return (joined.crossJoin(F.broadcast(total))
+    return (smaller_counts(df, value, **kw).crossJoin(F.broadcast(total))
             .withColumn(out, F.when(F.col("_n") <= 1, F.lit(0.0))
                         .otherwise(F.col("_smaller") / (F.col("_n") - 1)))
             .drop("_smaller", "_n"))

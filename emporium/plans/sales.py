@@ -15,7 +15,7 @@ from emporium.operators.lines import (ORDER_KEY, buyers, distinct_lines, order_l
                                       order_payments, with_category, with_seller_state)
 from emporium.operators.quantiles import exact_quantiles
 from emporium.operators.skew import hot_keys, join_lookups
-from emporium.operators.ranking import asc, desc, ntile_of, percent_ranks, row_numbers
+from emporium.operators.ranking import asc, desc, ntile_of, row_numbers, smaller_counts
 from emporium.sources.market import Market
 
 DEC2 = "decimal(18,2)"
@@ -192,19 +192,21 @@ def top_decile_products(spark: SparkSession, base: str) -> DataFrame:
     per = order_lines(m).groupBy("product_id").agg(F.sum("price").cast(MONEY).alias("revenue"))
     ranked, n = row_numbers(per, [asc("revenue"), asc("product_id")], out="_rn")
     ranked = ranked.withColumn("decile", ntile_of("_rn", n, 10))
-    ranked = percent_ranks(ranked, "revenue", out="_prank")
-    return (ranked.where(F.col("_prank") >= 0.9)
+    # Percent rank is the share of the other products that earn less; a single product has rank 0.
+    others, smaller = max(n - 1, 1), F.col("_smaller")
+    return (smaller_counts(ranked, "revenue").where(F.lit(n > 1) & (smaller * 10 >= 9 * others))
             .select("product_id", "revenue",
-                    F.round(F.col("_prank") * 100, 2).alias("percentile"), "decile"))
+                    rounded_ratio(smaller * 100, F.lit(others), 2).cast("double").alias("percentile"), "decile"))
 
 
 TOP_DECILE_PRODUCTS_SQL = """
 WITH l AS (SELECT DISTINCT * FROM mkt_order_items),
 r AS (SELECT l.product_id, CAST(SUM(l.price) AS DECIMAL(18,2)) AS revenue
       FROM l JOIN mkt_orders o USING (order_id) GROUP BY 1),
-k AS (SELECT *, PERCENT_RANK() OVER (ORDER BY revenue) AS pr,
+k AS (SELECT *, PERCENT_RANK() OVER (ORDER BY revenue) AS pr, RANK() OVER (ORDER BY revenue) - 1 AS smaller,
+             GREATEST(COUNT(*) OVER () - 1, 1) AS others,
              CAST(NTILE(10) OVER (ORDER BY revenue, product_id) AS INT) AS decile FROM r)
-SELECT product_id, revenue, ROUND(pr * 100, 2) AS percentile, decile FROM k WHERE pr >= 0.9
+SELECT product_id, revenue, ((20000 * smaller + others) // (2 * others)) / 100.0 AS percentile, decile FROM k WHERE pr >= 0.9
 """
 
 
@@ -226,8 +228,8 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
              .select("cohort_month", F.col("active_customers").alias("cohort_size")))
     return (cells.join(sizes, "cohort_month")
             .select("cohort_month", "cohort_index", "active_customers", "cohort_size",
-                    round_half_up(F.col("active_customers").cast("decimal(20,0)") * 100
-                                  / F.col("cohort_size"), 2).cast(MONEY).alias("retention_rate_pct")))
+                    rounded_ratio(F.col("active_customers") * 100, "cohort_size", 2).cast(MONEY)
+                    .alias("retention_rate_pct")))
 
 
 COHORT_RETENTION_SQL = """
@@ -242,7 +244,7 @@ x AS (SELECT f.cohort_month,
       FROM a JOIN f USING (p) GROUP BY 1, 2),
 s AS (SELECT cohort_month, active_customers AS cohort_size FROM x WHERE cohort_index = 0)
 SELECT x.cohort_month, x.cohort_index, x.active_customers, s.cohort_size,
-       CAST(ROUND(100.0 * x.active_customers / s.cohort_size, 2) AS DECIMAL(18,2)) AS retention_rate_pct
+       CAST(((20000 * x.active_customers + s.cohort_size) // (2 * s.cohort_size)) / 100.0 AS DECIMAL(18,2)) AS retention_rate_pct
 FROM x JOIN s USING (cohort_month)
 """
 

@@ -291,3 +291,12 @@ def test_order_payment_basis_counts_each_order_once(spark):
         raise AssertionError("unknown basis should raise")
     except ValueError:
         pass
+
+
+def test_percentile_is_rounded_once_from_the_exact_rank(spark):
+    base = write_tables(spark, {
+        "mkt_orders": [order("o1", "c1", dt.datetime(2018, 1, 1, 10))],
+        "mkt_order_items": [line("o1", k, k, product=f"p{k:04d}", seller="s1") for k in range(1, 4002)]})
+    found = {r.product_id: r.percentile for r in sales.top_decile_products(spark, base).collect()}
+    assert len(found) == 401
+    assert found["p3632"] == 90.78  # 3631 of 4000 is 90.775 %

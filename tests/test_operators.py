@@ -1,6 +1,6 @@
 """Properties of the ranking, quantile and histogram operators.
 
-Small bucket sizes force the multi-bucket path, which must agree with
+Rows are dealt out over several key ranges; the results must agree with
 Spark's single-task window functions and with numpy."""
 
 import decimal
@@ -34,7 +34,7 @@ def _frame(spark, n, seed, with_nulls=True):
 ])
 def test_bucketed_row_numbers_match_window(spark, keys):
     df = _frame(spark, 997, 1)
-    got, n = row_numbers(df, keys, out="rn", rows_per_bucket=60)
+    got, n = row_numbers(df, keys, out="rn", ranges=17)
     assert n == 997
     want = df.withColumn("want", F.row_number().over(Window.orderBy(*[k.sort_column() for k in keys])))
     bad = got.join(want, "id").where(F.col("rn") != F.col("want")).count()
@@ -63,17 +63,17 @@ def test_rank_bin_score_formula(spark):
 
 def test_percent_rank_matches_spark(spark):
     df = _frame(spark, 400, 3, with_nulls=False)
-    got = percent_ranks(df, "v", out="pr", rows_per_bucket=5)
+    got = percent_ranks(df, "v", out="pr", ranges=3)
     want = df.withColumn("w", F.percent_rank().over(Window.orderBy("v")))
     assert got.join(want.select("id", "w"), "id").where(F.abs(F.col("pr") - F.col("w")) > 1e-12).count() == 0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [7, 1_000_000])
-def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [1, 100])
+def test_exact_quantiles_match_numpy(spark, ranges):
     df = _frame(spark, 800, 5)
     df = df.withColumn("g", (F.abs(F.hash("id")) % 3).cast("string"))
     probs = [0.0, 0.25, 0.5, 0.9, 1.0]
-    got = {r.g: r for r in exact_quantiles(df, "m", probs, ["g"], rows_per_bucket=rows_per_bucket).collect()}
+    got = {r.g: r for r in exact_quantiles(df, "m", probs, ["g"], ranges=ranges).collect()}
     pdf = df.toPandas()
     for g, part in pdf.groupby("g"):
         vals = np.array(sorted(float(x) for x in part.m))
