@@ -1,8 +1,8 @@
 """Structured Streaming jobs that keep per-day totals as files arrive.
 
-Each job reads one raw table as a file stream (one file per micro-batch, in
-arrival order), aggregates by calendar day in Spark's checkpointed state
-store and, after every micro-batch, rewrites the complete per-day table.
+Each job reads one raw table as a file stream (in arrival order, as many files
+per micro-batch as fit its size), aggregates by calendar day in Spark's
+checkpointed state store and, after every micro-batch, rewrites the complete per-day table.
 There is no watermark: late rows are always counted.  The state holds one
 row per day, so it stays small however much data arrives.  A restart resumes
 from the last committed micro-batch; rewriting the whole table makes a
@@ -23,14 +23,16 @@ from emporium.session import work_dir
 from emporium.sources.market import Market, table_path
 from emporium.sources.paths import is_dir
 
+#: Tasks that keep the per-day totals; they receive at most one row per day from each task before them.
 STATE_PARTITIONS = 16
+BATCH_BYTES = 256 << 30
 
 
-def file_stream(spark: SparkSession, base: str, name: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream the files of raw table ``name`` in arrival order."""
+def file_stream(spark: SparkSession, base: str, name: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Stream the files of raw table ``name`` in arrival order, about ``batch_bytes`` at a time."""
     path = table_path(base, name)
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if is_dir(spark, path):
         return reader.parquet(path)
     # A single-file table: watch its folder for files of that name.
@@ -63,14 +65,19 @@ def run_to_table(agg: DataFrame, name: str, root: str, finish: Callable[[DataFra
 
 
 def _root(spark: SparkSession, base: str) -> str:
-    return work_dir(spark, "streams", hashlib.sha1(os.path.abspath(base).encode()).hexdigest()[:12])
+    return work_dir(spark, "streams", hashlib.sha1(base.encode()).hexdigest()[:12])
 
 
 def daily_payments_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Streaming aggregate: payments per purchase day of their order."""
+    """Streaming aggregate: payments per purchase day of their order.
+
+    The join has the session's number of shuffle partitions, whatever number
+    the state keeps.
+    """
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     orders = Market(spark, base).orders.select(
-        "order_id", F.col("order_purchase_timestamp").cast("date").alias("purchase_date"))
-    pays = file_stream(spark, base, "mkt_order_payments").select("order_id", "payment_value")
+        "order_id", F.col("order_purchase_timestamp").cast("date").alias("purchase_date")).repartition(tasks, "order_id")
+    pays = file_stream(spark, base, "mkt_order_payments").select("order_id", "payment_value").repartition(tasks, "order_id")
     return pays.join(orders, "order_id", "inner").groupBy("purchase_date").agg(
         F.count(F.lit(1)).alias("n_payments"), F.sum("payment_value").alias("revenue"))
 

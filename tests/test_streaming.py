@@ -48,3 +48,15 @@ def test_review_and_delivery_streams_match_batch(spark):
     con = duck(base)
     assert not compare(daily.stream_review_scores(spark, base), con, daily.STREAM_REVIEW_SCORES_SQL)
     assert not compare(daily.stream_delivery_sla(spark, base), con, daily.STREAM_DELIVERY_SLA_SQL)
+
+
+def test_many_files_share_a_micro_batch(spark):
+    base = tempfile.mkdtemp(prefix="stream-")
+    staged, folder = _split_copy(dataset("sf0.001"), "mkt_orders", base, 12)
+    for i, path in enumerate(staged):
+        shutil.move(path, os.path.join(folder, f"part-{i}.parquet"))
+    root = tempfile.mkdtemp(prefix="stream-")
+    daily.run_to_table(daily.delivery_sla_stream(spark, base), "sla", root, lambda b: b)
+    batches = [f for f in os.listdir(os.path.join(root, "sla", "checkpoint", "commits")) if f.isdigit()]
+    assert len(batches) == 1
+    assert not compare(spark.read.parquet(os.path.join(root, "sla", "table")), duck(dataset("sf0.001")), daily.STREAM_DELIVERY_SLA_SQL)
