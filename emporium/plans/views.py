@@ -48,13 +48,12 @@ def run_sql(spark: SparkSession, sql: str, params: Mapping | None = None) -> Dat
 
 
 def load_tables(tables: Mapping[str, DataFrame], if_exists: str = "replace") -> dict[str, int]:
-    """Save each frame as a catalog table; a failure is logged and recorded
+    """Save each frame as a catalog table and count the rows written; a failure is logged and recorded
     as ``-1`` and the remaining tables still load."""
     out = {}
     for name, df in tables.items():
         try:
-            write_table(df, name, if_exists)
-            out[name] = df.sparkSession.table(name).count()
+            out[name] = write_table(df, name, if_exists)
         except Exception as exc:
             log.error("loading %s failed: %s", name, exc)
             out[name] = -1

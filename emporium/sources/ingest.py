@@ -6,7 +6,7 @@ from __future__ import annotations
 import logging
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, TimestampNTZType
 
@@ -58,6 +58,11 @@ def conform(df: DataFrame, declared: dict[str, DataType]) -> DataFrame:
     return df.select(*out)
 
 
+def csv_reader(spark: SparkSession, name: str) -> DataFrameReader:
+    """Quotes are doubled within a field, and review comments may hold line breaks."""
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", name == "mkt_order_reviews")
+
+
 def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """One raw table from ``folder`` as Parquet (``name.parquet``) or CSV
     (``name.csv``, every field as text); None when absent."""
@@ -67,8 +72,7 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return spark.read.parquet(pq)
     if exists(spark, csv):
         # Free text may span lines; only the reviews carry it.
-        return (spark.read.option("header", True).option("escape", '"')
-                .option("multiLine", name == "mkt_order_reviews").csv(csv))
+        return csv_reader(spark, name).csv(csv)
     return None
 
 
@@ -82,7 +86,7 @@ def load_raw_table(spark: SparkSession, folder: str, name: str, **options) -> Da
     if exists(spark, pq):
         return spark.read.options(**options).parquet(pq)
     if exists(spark, csv):
-        return spark.read.option("header", True).options(**options).csv(csv)
+        return csv_reader(spark, name).options(**options).csv(csv)
     raise FileNotFoundError(f"no file for table {name} in {folder}")
 
 

@@ -33,11 +33,13 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 def write_table(df: DataFrame, table: str, if_exists: str = "replace") -> int:
     """Save as a catalog table with ``fail``, ``replace`` or ``append``;
-    returns the table's row count after the write."""
+    returns the number of rows written."""
     if if_exists not in WRITE_MODES:
         raise ValueError(f"if_exists must be one of {sorted(WRITE_MODES)}")
+    spark = df.sparkSession
+    before = spark.table(table).count() if if_exists == "append" and spark.catalog.tableExists(table) else 0
     df.write.mode(WRITE_MODES[if_exists]).saveAsTable(table)
-    return df.sparkSession.table(table).count()
+    return spark.table(table).count() - before
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",

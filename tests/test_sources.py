@@ -3,13 +3,14 @@
 The JDBC tests use an in-memory embedded Derby database inside the test's
 own JVM; no server or port is involved."""
 
+import os
 import tempfile
 
 import pytest
 
 from emporium.plans import shopping
 from emporium.sources.ingest import load_raw_table
-from emporium.sources.sinks import export_csv, load_snapshot, read_jdbc, save_snapshot, write_jdbc
+from emporium.sources.sinks import export_csv, load_snapshot, read_jdbc, save_snapshot, write_jdbc, write_table
 from tests.conftest import dataset
 
 DERBY = "jdbc:derby:memory:emporium_tests;create=true"
@@ -67,3 +68,17 @@ def test_wide_rf_grid(spark):
     wide = rf_grid_wide(rfm_customers(Market(spark, dataset("sf0.001")))).collect()
     assert [r.R_score for r in wide] == [5, 4, 3, 2, 1]
     assert all(r["1"] is not None for r in wide)
+
+
+def test_review_comments_keep_quotes_and_line_breaks(spark):
+    folder = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(folder, "mkt_order_reviews.csv"), "w", encoding="utf-8") as file:  # made up for the test
+        file.write('review_id,review_comment_message\nr1,"so ""good"",\nreally"\nr2,\n')
+    rows = load_raw_table(spark, folder, "mkt_order_reviews").collect()
+    assert [tuple(r) for r in rows] == [("r1", 'so "good",\nreally'), ("r2", None)]
+
+
+def test_append_reports_the_rows_it_wrote(spark, scratch_dir):
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS appended LOCATION '{scratch_dir}/appended'")
+    assert write_table(spark.range(3), "appended.t") == 3
+    assert write_table(spark.range(2), "appended.t", "append") == 2
