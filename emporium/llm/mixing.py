@@ -21,8 +21,10 @@ from pyspark.sql import functions as F
 
 from emporium.llm.texts import documents, settled
 
-LABELLED_ROWS, TELLING_WORDS = 10_000, 200  # the classifier learns from at most so many rows and uses so many words
-LEAST_SHARE, LEAST_LIFT = 0.08, 4.0  # a telling word is in so many of a domain's texts, and so much rarer in others
+LABELLED_ROWS, TELLING_WORDS = 10_000, 200  # the classifier learns from at most so many rows and uses so many words a domain
+#: A telling word is in so many of a domain's texts, so much rarer in others, and so unlikely to be so by chance (a
+#: likelihood ratio, here one in a thousand).  None of these grows with the domain, so the words of rare languages count.
+LEAST_TEXTS, LEAST_LIFT, LEAST_RATIO = 3, 4.0, 10.8
 STEPS, TOLERANCE = 30, 1e-4
 #: Share of the words that each domain shall have.
 WEIGHTS = {"sound": 0.94, "rough": 0.05, "toxic": 0.01}
@@ -54,14 +56,19 @@ def fit(docs: DataFrame, labelled: DataFrame, rows: int = LABELLED_ROWS) -> Clas
     counts = known.select("domain", F.explode("cues").alias("cue")).where("cue <> ''").groupBy("cue").agg(
         *[F.count_if(F.col("domain") == d).alias(f"n{k}") for k, d in enumerate(domains)])
 
-    def lift(k: int) -> Column:  # how much commoner the cue is in the domain than outside; 0 where it is rare there
+    counts = settled(counts)
+
+    def telling(k: int) -> DataFrame:  # the words that speak most clearly for the domain
         here, size = F.col(f"n{k}"), totals[domains[k]]
         outside = reduce(Column.__add__, [F.col(f"n{j}") for j in range(len(domains)) if j != k])
-        return F.when(here >= F.greatest(F.lit(5), F.lit(LEAST_SHARE * size)),
-                      (here + 0.5) / (size + 1) / ((outside + 0.5) / (n - size + 1))).otherwise(0.0)
-
-    best = counts.withColumn("lift", F.greatest(*map(lift, range(len(domains))))).where(
-        F.col("lift") >= LEAST_LIFT).orderBy(F.desc("lift"), "cue").limit(TELLING_WORDS).collect()
+        by_chance = (here + outside) * (size / n)
+        ratio = 2 * (here * F.log(here / by_chance) + F.when(outside > 0, outside * F.log(
+            outside / (here + outside - by_chance))).otherwise(0.0))
+        lift = (here + 0.5) / (size + 1) / ((outside + 0.5) / (n - size + 1))
+        return counts.where((here >= LEAST_TEXTS) & (lift >= LEAST_LIFT)).withColumn("ratio", ratio).where(
+            F.col("ratio") >= LEAST_RATIO).orderBy(F.desc("ratio"), "cue").limit(TELLING_WORDS).drop("ratio")
+
+    best = list({r["cue"]: r for k in range(len(domains)) for r in telling(k).collect()}.values())
     shares = [[(r[f"n{k}"] + 0.5) / (totals[d] + 1) for r in best] for k, d in enumerate(domains)]
     return Classifier(domains, [math.log(totals[d] / n) + sum(math.log(1 - p) for p in s) for d, s in zip(domains, shares, strict=True)],
                       [r["cue"] for r in best], [[math.log(p / (1 - p)) for p in s] for s in shares])

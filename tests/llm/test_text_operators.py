@@ -195,6 +195,19 @@ def test_mixture_meets_its_weights(spark):
     assert all(r.copies == 1 for r in found if r.doc_id % 4)
 
 
+def test_held_out_toxic_texts_are_found_in_each_language(spark):
+    rng = random.Random(6)  # texts and insults are made up for the test
+    plain = {"en": "the of and to in that is was".split(), "de": "der die und in den von zu das".split()}
+    made = [("en", ("vile", "foul")[k // 8 % 2], k % 4 == 0) for k in range(600)] + [("de", "garstig", k % 4 == 0) for k in range(40)]
+    rows = [(i, lang, bad, " ".join([*rng.choices(plain[lang], k=20), *[insult] * bad, str(i)])) for i, (lang, insult, bad) in enumerate(made)]
+    docs = spark.createDataFrame([(i, t) for i, _, _, t in rows], "doc_id long, text string")
+    labelled = spark.createDataFrame([(i, "toxic" if bad else "sound") for i, _, bad, _ in rows if i % 8 < 4], "doc_id long, domain string")
+    found = {r.doc_id: r.posteriors["toxic"] for r in mixing.mixture(docs, labelled).collect()}
+    for lang in plain:
+        held_out = [(found[i] > 0.5, bad) for i, own, bad, _ in rows if own == lang and i % 8 >= 4]
+        assert any(bad for _, bad in held_out) and all(toxic == bad for toxic, bad in held_out)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901)], "a long, b long").repartition(5)
     assert Counter(r.root for r in connected(links).collect()) == {0: 301, 900: 2}
