@@ -28,6 +28,8 @@ LEAST_TEXTS, LEAST_LIFT, LEAST_RATIO = 3, 4.0, 10.8
 STEPS, TOLERANCE = 30, 1e-4
 #: Share of the words that each domain shall have.
 WEIGHTS = {"sound": 0.94, "rough": 0.05, "toxic": 0.01}
+#: Domains that may have less than their share: where they are scarce, no other document has to go.
+CEILINGS = frozenset({"rough", "toxic"})
 
 
 @dataclass
@@ -100,11 +102,32 @@ def rate_after(steps: list[list[float]], p: Column) -> Column:
         F.zip_with(p, step, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)))
 
 
+def wanted_words(expected: np.ndarray, share: np.ndarray, ceiling: np.ndarray) -> np.ndarray:
+    """Words to keep of each domain, given those it is expected to have.
+
+    The total is the largest for which no domain needs more words than it
+    has, apart from those whose share is a ceiling.  Of these, the scarce ones
+    stay whole, and the total shrinks so that the others keep to their share.
+    """
+    present = (expected > 0) & (share > 0)
+    firm = present & ~ceiling
+    if not firm.any():  # nothing to measure the ceilings by
+        return expected
+    ratio = np.divide(expected, share, out=np.zeros(len(share)), where=present)
+    part = share[firm].sum()
+    total = ratio[firm].min()
+    words = total * part
+    for k in sorted(np.flatnonzero(present & ceiling), key=lambda k: ratio[k]):
+        if ratio[k] < total:
+            words, part = words + expected[k], part + share[k]
+            total = words / part
+    return np.where(firm, share * ratio[firm].min(), np.minimum(expected, share * total))
+
+
 def solve(groups: DataFrame, domains: list[str], weights: dict[str, float]) -> list[list[float]]:
     """Gradient steps for ``groups`` (p, n: words of all documents with these probabilities).
 
-    The total is the largest for which no domain needs more words than it
-    has.  Each gradient is scaled by the inverse of the domains' overlap among
+    Each gradient is scaled by the inverse of the domains' overlap among
     documents whose rate is above zero, so that a few steps suffice however
     unsure the classifier is.
     """
@@ -123,7 +146,7 @@ def solve(groups: DataFrame, domains: list[str], weights: dict[str, float]) -> l
         return steps
     expected, overlap = measured(steps)
     share = np.array([weights.get(d, 0.0) for d in domains])
-    wanted = share * min((h / w for h, w in zip(expected, share, strict=True) if w and h), default=0.0)
+    wanted = wanted_words(expected, share, np.array([d in CEILINGS for d in domains]))
     while wanted.any() and np.abs(expected - wanted).max() > TOLERANCE * wanted.sum() and len(steps) < STEPS:
         steps.append((np.linalg.pinv(overlap) @ (expected - wanted)).tolist())
         expected, overlap = measured(steps)
@@ -141,7 +164,9 @@ def judged(docs: DataFrame, model: Classifier) -> DataFrame:
 def rated(rows: DataFrame, steps: list[list[float]]) -> DataFrame:
     """``rows`` with their rate, and copies: the rate rounded down or up by the draw, so that it is right on average."""
     rows = rows.withColumn("rate", rate_after(steps, F.col("p")))
-    return rows.withColumn("copies", F.floor(F.round("rate", 2) + F.col("draw")).cast("int"))
+    whole = F.round("rate")
+    even = F.when((whole > 0) & (F.abs(F.col("rate") - whole) < 0.005), whole).otherwise(F.col("rate"))  # small rates count
+    return rows.withColumn("copies", F.floor(even + F.col("draw")).cast("int"))
 
 
 def mixture(docs: DataFrame, labelled: DataFrame, weights: dict[str, float] = WEIGHTS) -> DataFrame:

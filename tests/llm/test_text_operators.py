@@ -208,6 +208,21 @@ def test_held_out_toxic_texts_are_found_in_each_language(spark):
         assert any(bad for _, bad in held_out) and all(toxic == bad for toxic, bad in held_out)
 
 
+def test_a_scarce_unwanted_domain_costs_no_sound_documents(spark):
+    docs = spark.range(3000).selectExpr("id doc_id", "concat('some plain words and the number ', id) text")
+    labelled = docs.where("doc_id < 1000").selectExpr("doc_id", "if(doc_id = 7, 'rough', 'sound') domain")
+    assert {r.copies for r in mixing.mixture(docs, labelled).collect()} == {1}
+    rates = spark.range(10_000).selectExpr("array(1D) p", "id / 10000D draw")
+    assert mixing.rated(rates, [[0.997]]).agg({"copies": "sum"}).first()[0] == pytest.approx(30, abs=1)
+
+
+def test_ceilings_hold_for_the_words_that_stay():
+    share, ceiling = np.array([0.05, 0.94, 0.01]), np.array([True, False, True])
+    assert mixing.wanted_words(np.array([1.0, 9000, 2]), share, ceiling).tolist() == [1, 9000, 2]
+    kept = mixing.wanted_words(np.array([4000.0, 9000, 2]), share, ceiling)
+    assert kept[1:].tolist() == [9000, 2] and kept[0] / kept.sum() == pytest.approx(0.05)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(300)] + [(900, 901)], "a long, b long").repartition(5)
     assert Counter(r.root for r in connected(links).collect()) == {0: 301, 900: 2}
