@@ -66,7 +66,7 @@ def text_keys(docs: DataFrame, threshold: float, recall: float) -> DataFrame:
 
 
 def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """doc_id, class_id, n_links and n_copies for every row of ``docs``; digest tells texts apart.
+    """doc_id, class_id, n_links and n_copies for every row of ``docs``; digest tells texts apart, and root classes.
 
     class_id is the smallest doc_id among all texts that links connect,
     n_links the number of different texts that share ``threshold`` or more of
@@ -78,24 +78,25 @@ def near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, recall: float
         F.min("doc_id").alias("first_id"), F.count("*").alias("n_copies"), F.first("keys").alias("keys"))
     texts = settled(texts).withColumn("item", F.monotonically_increasing_id())
     groups = candidate_groups(texts.select("item", "keys"))
-    wanted = texts.join(groups, "item").select("item", "group", "digest", F.col("first_id").alias("doc_id"))
-    candidates = rows.join(wanted, ["doc_id", "digest"]).select("item", "group", "text")
+    wanted = texts.join(groups, "item").select("item", "group", F.col("digest").alias("_digest"), "first_id")
+    here = (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("first_id"))  # one copy of a text is enough
+    candidates = rows.join(wanted, here).select("item", "group", "text")
     links = settled(similar_links(candidates, lambda t: gram_sets(t), threshold))
     roots = connected(links.select(F.col("item").alias("a"), F.col("root").alias("b")))
     counts = links.groupBy("item").agg(F.sum("n_links").alias("n_links"))
     found = texts.join(counts, "item", "left").join(roots.withColumnRenamed("node", "item"), "item", "left").withColumn(
         "root", F.coalesce("root", "item"))
     classes = found.groupBy("root").agg(F.min("first_id").alias("class_id"))
-    named = found.join(classes, "root").select("digest", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
-    return rows.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "n_links", "n_copies", "digest")
+    named = found.join(classes, "root").select("digest", "root", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), "n_copies")
+    return rows.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id", "n_links", "n_copies", "digest", "root")
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have the smallest doc_id of their class; of repeated rows, one."""
     key = F.struct(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.unhex(F.md5(F.coalesce("text", F.lit("")))))
-    near = near_duplicates(docs)
-    first = near.where(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("class_id").agg(F.min("digest").alias("d")).select(
-        F.struct(F.coalesce(F.col("class_id").cast("string"), F.lit("")), "d").alias("_kept"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", "digest")
+    first = near_duplicates(docs).groupBy("root").agg(F.min(place).alias("d")).select(
+        F.struct(F.coalesce(F.col("d.doc_id").cast("string"), F.lit("")), "d.digest").alias("_kept"))
     rows = docs.select(F.struct("*").alias("row"), key.alias("_key"))
     kept = rows.join(first, F.col("_key") == F.col("_kept"), "left_semi")
     return kept.dropDuplicates(["_key"]).select("row.*")
@@ -103,4 +104,4 @@ def one_of_each(docs: DataFrame) -> DataFrame:
 
 def document_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Classes of near-duplicate documents."""
-    return near_duplicates(documents(spark, base)).drop("digest")
+    return near_duplicates(documents(spark, base)).drop("digest", "root")

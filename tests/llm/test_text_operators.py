@@ -159,7 +159,17 @@ def test_near_duplicates_equal_brute_force(docs, rows):
     classes = {r.doc_id: r.class_id for r in found}
     assert classes[24] == 0 and classes[25] == classes[26] == 2 and classes[5] == 5
     kept = near_duplicates.one_of_each(docs)
-    assert kept.columns == docs.columns and kept.count() == len({r.class_id for r in found})
+    assert kept.columns == docs.columns and kept.count() == len({r.root for r in found})
+    assert {"another text with a used id", rows[3][1]} <= {r.text for r in kept.collect()}
+
+
+def test_near_duplicates_without_ids(spark):
+    words = [f"w{k}" for k in range(60)]
+    texts = [" ".join(words), " ".join([*words, "more"]), "an unrelated text", "one more unrelated text", "an unrelated text"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert sorted(r.n_links for r in near_duplicates.near_duplicates(docs).collect()) == [0, 0, 0, 1, 1]
+    kept = sorted(r.text for r in near_duplicates.one_of_each(docs).collect())
+    assert len(kept) == 3 and kept[:2] == ["an unrelated text", "one more unrelated text"]
 
 
 def test_one_line_of_each_component_stays(spark):
