@@ -3,8 +3,9 @@
 Patterns find the plain forms.  The random field labels the remaining tokens
 that hold digits or an at sign.  A token's potentials come from how often
 tokens of its shape are personal data.  Neighbouring candidates share a chain
-potential, and distant tokens with the same digits or address share a skip
-potential.  Messages pass over both kinds of links until the beliefs settle,
+potential, and all tokens with the same digits or address share a skip
+potential with one hub.  Messages pass over both kinds of links until the
+beliefs settle,
 so that a number that is clearly a phone number once is one wherever the
 document repeats it in another form.
 """
@@ -27,7 +28,9 @@ from emporium.llm.texts import blocks, documents
 KINDS = ("email", "ip", "card", "phone")
 LABELS = ("none", *KINDS)
 SAMPLE_ROWS = 20_000  # about so many documents teach the field's potentials
-SWEEPS, CHAIN, SKIP, SURE = 8, 0.2, 4.0, 12.0
+CHAIN, SKIP, SURE = 0.2, 4.0, 12.0
+DOUBT = 2.0  # the most that a token's shape says against personal data: patterns that miss a form are no proof
+SETTLED = 1e-4  # messages that change by less are final
 CHAIN_REACH = 40  # characters between candidates that still neighbour each other
 
 Span = tuple[str, int, int]
@@ -99,19 +102,24 @@ def shape(token: str) -> str:
 def label(text: str, tokens: list[Span], weights: dict[str, list[float]]) -> list[str]:
     """The likeliest label of each token after loopy message passing."""
     n = len(tokens)
-    own = np.zeros((n, len(LABELS)))
+    same: dict[str, list[int]] = defaultdict(list)
+    for k, (_, start, end) in enumerate(tokens):
+        same[identity(text[start:end])].append(k)
+    repeated = [places for places in same.values() if len(places) > 1]
+    own = np.zeros((n + len(repeated), len(LABELS)))
     links: list[tuple[int, int, float]] = []
-    seen: dict[str, int] = {}
     for k, (kind, start, end) in enumerate(tokens):
         token = text[start:end]
-        own[k] = weights.get(shape(token), 0.0)
+        own[k] = weights.get(shape(token), [DOUBT] + [0.0] * len(KINDS))
         if kind != "none":
             own[k, LABELS.index(kind)] += SURE
         if k and start - tokens[k - 1][2] <= CHAIN_REACH:
             links.append((k - 1, k, CHAIN))
-        if (same := identity(token)) in seen:
-            links.append((seen[same], k, SKIP))
-        seen[same] = k
+    for hub, places in enumerate(repeated, n):
+        links += [(k, hub, SKIP) for k in places]
+        for k in places:
+            if tokens[k][0] != "none":  # one certain mention outweighs any number of doubtful ones
+                own[hub, LABELS.index(tokens[k][0])] += SURE * len(places)
     if not links:
         return [LABELS[k] for k in own.argmax(1)]
     one, two, strength = map(np.array, zip(*links, strict=True))
@@ -119,20 +127,25 @@ def label(text: str, tokens: list[Span], weights: dict[str, list[float]]) -> lis
     agree = np.exp(np.concatenate([strength, strength]))[:, None]
     back = np.roll(np.arange(len(source)), len(one))
     messages = np.zeros((len(source), len(LABELS)))
-    for _ in range(SWEEPS):
+    for _ in range(len(own)):  # no message has farther to go
         belief = own.copy()
         np.add.at(belief, target, messages)
         sent = belief[source] - messages[back]
         sent = np.exp(sent - sent.max(1, keepdims=True))
         passed = np.log(sent.sum(1, keepdims=True) + (agree - 1) * sent)
-        messages = passed - passed.max(1, keepdims=True)
+        before, messages = messages, passed - passed.max(1, keepdims=True)
+        if np.abs(messages - before).max() < SETTLED:
+            break
     belief = own.copy()
     np.add.at(belief, target, messages)
-    return [LABELS[k] for k in belief.argmax(1)]
+    return [LABELS[k] for k in belief[:n].argmax(1)]
 
 
 def learn_weights(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str, list[float]]:
-    """Log shares of the labels for each token shape, counted on about ``sample_rows`` documents."""
+    """Log shares of the labels for each token shape, counted on about ``sample_rows`` documents.
+
+    What the patterns leave unlabelled counts for no more than DOUBT.
+    """
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks(frames):
             counts: dict[tuple[str, str], int] = defaultdict(int)
@@ -146,7 +159,8 @@ def learn_weights(docs: DataFrame, sample_rows: int = SAMPLE_ROWS) -> dict[str,
     counts: dict[str, list[float]] = {}
     for form, kind, n in rows:
         counts.setdefault(form, [0.5] * len(LABELS))[LABELS.index(kind)] += n
-    return {form: [math.log(x / sum(c)) for x in c] for form, c in counts.items()}
+    shares = {form: [math.log(x / sum(c)) for x in c] for form, c in counts.items()}
+    return {form: [min(none, max(kinds) + DOUBT), *kinds] for form, (none, *kinds) in shares.items()}
 
 
 def joined(spans: list[Span]) -> str:

@@ -145,6 +145,15 @@ def test_personal_data_patterns_and_consistent_repeats():
     assert [text[s:e] for (k, s, e), new in zip(tokens, labels, strict=True) if k == "none" and new == "phone"] == ["(407) 555-7710"]
 
 
+def test_repeats_of_a_phone_number_are_found_among_many_such_tokens(spark):
+    far = " and so on" * 10  # the numbers are made up for the test
+    texts = [f"call +1 (407) 555-{k}{far}" + f"or (407) 555-{k}, order 20{k}0311{far}" * 30 for k in range(7000, 7010)]
+    texts += [f"only (407) 555-{k} here" for k in range(8000, 8300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.spans.count("phone") for r in personal_data.find_personal_data(docs).collect()}
+    assert found == {i: 31 if i < 10 else 0 for i in range(len(texts))}
+
+
 def test_near_duplicates_equal_brute_force(docs, rows):
     sets = {}
     for t in texts_of(rows):
