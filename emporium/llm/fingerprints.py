@@ -3,7 +3,8 @@
 A fingerprint holds the text's length, its hash, and the hashes of its first
 and last L code points for a ladder of lengths L that grow by an eighth.  Two
 fingerprints show by binary search how far their texts agree from the start
-and from the end, whatever their lengths.
+and from the end, whatever their lengths.  The hashes and lengths of pieces
+between places that the content itself marks show what agrees in between.
 """
 
 from __future__ import annotations
@@ -25,9 +26,29 @@ LADDER = [1, 2, 4, 6, 8, 10, 12, 14]
 while LADDER[-1] < 1 << 31:
     LADDER.append(LADDER[-1] * 9 // 8 + 1)
 LADDER = np.array(LADDER)
+WINDOW, EVERY = 8, 64  # a piece starts where the hash of so many code points is a multiple of EVERY
 SPLIT_SAMPLE = 100  # sampled keys for each range of documents
 
 
+def pieces(hashes: PrefixHashes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, start and length of all pieces, in order; an edit changes only the pieces around it."""
+    n = hashes.lengths
+    places = np.maximum(n - WINDOW + 1, 0)
+    owner = np.repeat(np.arange(len(n)), places)
+    at = np.arange(len(owner)) - np.repeat(np.cumsum(places) - places, places)
+    seen = hashes.spans(owner, at, WINDOW)
+    cut = (seen % EVERY == 0) & (at > 0)
+    cut[1:] &= seen[1:] != seen[:-1]  # a run of one sign is one piece
+    full = np.flatnonzero(n)
+    owner, start = np.append(full, owner[cut]), np.append(0 * full, at[cut])
+    order = np.lexsort((start, owner))
+    owner, start = owner[order], start[order]
+    stop = n[owner]
+    inner = np.flatnonzero(owner[1:] == owner[:-1])
+    stop[inner] = start[inner + 1]
+    return owner, start, stop - start
+
+
 def fingerprints(texts: list[str]) -> list[str]:
     """A fingerprint of each text; equal texts have equal fingerprints."""
     one, two = (PrefixHashes(texts, b) for b in BASES)
@@ -39,8 +60,11 @@ def fingerprints(texts: list[str]) -> list[str]:
     heads = one.spans(owner, 0 * length, length).astype("<u4")
     tails = one.spans(owner, n[owner] - length, length).astype("<u4")
     ends = np.cumsum(steps)
-    return [".".join([f"{n[k]:x}", f"{whole[k]:016x}", *(base64.b64encode(x[e - s:e].tobytes()).decode()
-                                                         for x in (heads, tails))])
+    owner, start, size = pieces(one)
+    inside, size = one.spans(owner, start, size).astype("<u4"), size.astype("<u4")
+    bounds = np.searchsorted(owner, np.arange(len(texts) + 1))
+    return [".".join([f"{n[k]:x}", f"{whole[k]:016x}", *(base64.b64encode(x.tobytes()).decode() for x in (
+        heads[e - s:e], tails[e - s:e], inside[bounds[k]:bounds[k + 1]], size[bounds[k]:bounds[k + 1]]))])
             for k, (s, e) in enumerate(zip(steps, ends, strict=True))]
 
 
@@ -53,13 +77,27 @@ def agreement(a: np.ndarray, b: np.ndarray) -> int:
     return int(LADDER[low - 1]) if low else 0
 
 
+def between(inside: np.ndarray, size: np.ndarray, head: int, tail: int) -> tuple[np.ndarray, np.ndarray]:
+    """The different pieces of a text, and how much of it each covers outside its first and last code points."""
+    stop = np.cumsum(size.astype(np.int64))
+    left = np.minimum(stop, stop[-1:] - tail) - np.maximum(stop - size, head)
+    keys, place = np.unique(inside[left > 0], return_inverse=True)
+    return keys, np.bincount(place, left[left > 0], len(keys))
+
+
 def likeness(a: str, b: str) -> float:
-    """Share of the longer text, from 0 to 1, that agrees from the start or from the end."""
+    """Share of the longer text, from 0 to 1, that agrees from the start, from the end or in pieces between."""
     if a == b:
         return 1.0
     (n, _, *one), (m, _, *two) = a.split("."), b.split(".")
     n, m = int(n, 16), int(m, 16)
-    same = sum(agreement(*(np.frombuffer(base64.b64decode(x), "<u4") for x in pair)) for pair in zip(one, two, strict=True))
+    one, two = ([np.frombuffer(base64.b64decode(x), "<u4") for x in marks] for marks in (one, two))
+    head, tail = agreement(one[0], two[0]), agreement(one[1], two[1])
+    same = head + tail
+    if same < min(n, m):
+        (keys, here), (others, there) = (between(*marks[2:], head, tail) for marks in (one, two))
+        _, i, j = np.intersect1d(keys, others, assume_unique=True, return_indices=True)
+        same += int(np.minimum(here[i], there[j]).sum())
     return min(same, n, m) / max(n, m)
 
 

@@ -110,6 +110,15 @@ def test_edited_texts_follow_the_next_document(docs, rows):
     assert all(0 <= x <= 1 for r in found for x in (r.near_edited, r.near_next))
 
 
+def test_a_changed_word_near_each_end_leaves_texts_alike():
+    rng = random.Random(8)
+    words, other = ([f"{rng.getrandbits(24):x}" for _ in range(400)] for _ in range(2))
+    near = [*words[:3], "changed", *words[4:-4], "changed", *words[-3:]]
+    one, two, far, empty = fingerprints.fingerprints([" ".join(words), " ".join(near), " ".join(other), ""])
+    assert 0.8 < fingerprints.likeness(one, two) == fingerprints.likeness(two, one) < 1
+    assert fingerprints.likeness(one, far) < 0.05 and fingerprints.likeness(one, empty) == 0
+
+
 def test_common_extensions_by_binary_search():
     texts = ["abcabcabx", "xxabcabcaby", ""]
     hashes = PrefixHashes(texts)
