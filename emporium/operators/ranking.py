@@ -15,7 +15,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from emporium.operators.skew import hot_keys, join_lookups
@@ -50,29 +50,63 @@ def desc(column: str, nulls_first: bool | None = None) -> Key:
     return Key(column, False, nulls_first)
 
 
-def prefix_sums(df: DataFrame, keys: Sequence[Key], *, weight: str | None = None,
-                out: str = "_pos", ranges: int | None = None) -> tuple[DataFrame, int]:
-    """Inclusive running total of ``weight`` (1 per row when None) along the
-    total order ``keys``; returns the frame with column ``out`` and the row
-    count.  ``keys`` must order the rows completely (end with a unique key)
-    for the running total to be well defined.  ``ranges`` defaults to the
-    session's number of shuffle partitions.
+def key_ranges(df: DataFrame, keys: Sequence[Key], ranges: int | None = None) -> DataFrame:
+    """``df`` dealt out by ranges of ``keys`` and checkpointed; ``_range`` numbers them in key order.
+
+    ``ranges`` defaults to the session's number of shuffle partitions.
     """
     spark = df.sparkSession
     checkpoint_dir(spark)
-    order = [k.sort_column() for k in keys]
     ranges = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    base = df.repartitionByRange(ranges, *order).withColumn("_range", F.spark_partition_id()).checkpoint()
-    step = F.lit(1) if weight is None else F.col(weight)
-    totals = {r["_range"]: r for r in base.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.sum(step).alias("t")).collect()}
+    return (df.repartitionByRange(ranges, *[k.sort_column() for k in keys])
+            .withColumn("_range", F.spark_partition_id()).checkpoint())
+
+
+def in_range(keys: Sequence[Key]) -> WindowSpec:
+    """The rows of one key range in order."""
+    return Window.partitionBy("_range").orderBy(*[k.sort_column() for k in keys])
+
+
+def running_totals(ranged: DataFrame, keys: Sequence[Key], step: Column | None, out: str) -> tuple[DataFrame, int]:
+    """Adds to the rows of ``key_ranges`` the inclusive running total of ``step`` (1 per row when None);
+    returns them and the row count."""
+    each = F.lit(1) if step is None else step
+    totals = {r["_range"]: r for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.sum(each).alias("t")).collect()}
     before, running = [], 0
-    for k in range(ranges):
-        before.append(F.lit(running).cast("long"))
+    for k in range(max(totals, default=-1) + 1):
+        before.append(str(running))
         running += int(totals[k]["t"] or 0) if k in totals else 0
-    w = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = F.row_number().over(w) if weight is None else F.sum(step).over(w)
-    position = F.element_at(F.array(*before), F.col("_range") + 1) + local
-    return base.withColumn(out, position.cast("long")).drop("_range"), sum(r["n"] for r in totals.values())
+    w = in_range(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = F.row_number().over(in_range(keys)) if step is None else F.sum(each).over(w)
+    # One text literal, which Spark folds into an array once, however many ranges there are.
+    offsets = F.split(F.lit(" ".join(before)), " ").cast("array<bigint>")
+    position = F.element_at(offsets, F.col("_range") + 1) + local
+    return ranged.withColumn(out, position.cast("long")).drop("_range"), sum(r["n"] for r in totals.values())
+
+
+def prefix_sums(df: DataFrame, keys: Sequence[Key], *, weight: str | None = None,
+                out: str = "_pos", ranges: int | None = None) -> tuple[DataFrame, int]:
+    """Inclusive running total of ``weight`` (1 per row when None) along the
+    total order ``keys``; returns the frame with column ``out`` and the row
+    count.  ``keys`` must order the rows completely (end with a unique key)
+    for the running total to be well defined.
+    """
+    return running_totals(key_ranges(df, keys, ranges), keys, None if weight is None else F.col(weight), out)
+
+
+def run_numbers(df: DataFrame, keys: Sequence[Key], same: Sequence[str], out: str = "_run") -> DataFrame:
+    """Numbers the longest stretches of neighbouring rows, in the order of ``keys``, that agree in the columns ``same``.
+
+    ``keys`` are ascending.  A stretch may cross any number of key ranges, so
+    one that holds most of the rows is still worked on by many tasks.
+    """
+    ranged, value = key_ranges(df, keys), F.struct(*same)
+    last = ranged.groupBy("_range").agg(F.max_by(value, F.struct(*[k.column for k in keys])).alias("_last"))
+    # One row per range: the last row of the range before.
+    before = last.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_before"))
+    previous = F.coalesce(F.lag(value).over(in_range(keys)), F.col("_before"))
+    marked = ranged.join(F.broadcast(before), "_range").withColumn("_starts", (~previous.eqNullSafe(value)).cast("int"))
+    return running_totals(marked, keys, F.col("_starts"), out)[0].drop("_before", "_starts")
 
 
 def row_numbers(df: DataFrame, keys: Sequence[Key], out: str = "_rn", **kw) -> tuple[DataFrame, int]:

@@ -362,15 +362,17 @@ def order_feature_correlation(spark: SparkSession, base: str) -> DataFrame:
     return one.select(F.inline(F.array(*pairs)))
 
 
-def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
-    """Values outside the 1.5·IQR fences for payment value, freight and price."""
-    m = Market(spark, base)
-    values = (m.payments.select(F.lit("mkt_order_payments").alias("table_name"), F.lit("payment_value").alias("column_name"),
-                                F.col("payment_value").alias("value"))
-              .unionByName(m.items.select(F.lit("mkt_order_items").alias("table_name"), F.lit("freight_value").alias("column_name"),
-                                          F.col("freight_value").alias("value")))
-              .unionByName(m.items.select(F.lit("mkt_order_items").alias("table_name"), F.lit("price").alias("column_name"),
-                                          F.col("price").alias("value"))))
+def amounts(m: Market) -> DataFrame:
+    """Every payment value, freight and price with its table, column, order and number within the order."""
+    targets = [(m.payments, "mkt_order_payments", "payment_value", "payment_sequential"),
+               (m.items, "mkt_order_items", "freight_value", "order_item_id"), (m.items, "mkt_order_items", "price", "order_item_id")]
+    parts = [df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), ORDER_KEY,
+                       F.col(number).alias("row_no"), F.col(column).alias("value")) for df, table, column, number in targets]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+def with_fences(values: DataFrame, k: float) -> DataFrame:
+    """``values`` with the exact fences ``_lo`` and ``_hi`` of their table and column, k interquartile ranges off the quartiles."""
     q = exact_quantiles(values, "value", [0.25, 0.75], ["table_name", "column_name"], names=["q1", "q3"])
     iqr = F.col("q3") - F.col("q1")
     # Exact decimal fences, so half-way cents round the same way every time.
@@ -378,7 +380,20 @@ def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFr
     fences = q.select("table_name", "column_name",
                       (F.col("q1") - factor * iqr).alias("_lo"), (F.col("q3") + factor * iqr).alias("_hi"))
     # One row per target: broadcasting the fences is bounded.
-    flagged = values.join(F.broadcast(fences), ["table_name", "column_name"], "left")
+    return values.join(F.broadcast(fences), ["table_name", "column_name"], "left")
+
+
+def outlier_rows(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
+    """The payments and order lines whose amount lies outside the 1.5·IQR fences, one row for each such amount."""
+    value = F.col("value")
+    side = F.when(value < F.col("_lo"), "low").when(value > F.col("_hi"), "high")
+    return (with_fences(amounts(Market(spark, base)), k).withColumn("side", side).where(F.col("side").isNotNull())
+            .select("table_name", "column_name", ORDER_KEY, "row_no", "value", "side"))
+
+
+def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFrame:
+    """Values outside the 1.5·IQR fences for payment value, freight and price."""
+    flagged = with_fences(amounts(Market(spark, base)), k)
     per = flagged.groupBy("table_name", "column_name").agg(
         F.count(F.lit(1)).alias("_rows"),
         F.count_if((F.col("value") < F.col("_lo")) | (F.col("value") > F.col("_hi"))).alias("outliers"),
@@ -390,10 +405,10 @@ def iqr_outlier_report(spark: SparkSession, base: str, k: float = 1.5) -> DataFr
                       .cast("double").alias("pct_of_rows"))
 
 
-IQR_OUTLIER_REPORT_SQL = """
-WITH v AS (SELECT 'mkt_order_payments' AS table_name, 'payment_value' AS column_name, payment_value AS value FROM mkt_order_payments
-           UNION ALL SELECT 'mkt_order_items', 'freight_value', freight_value FROM mkt_order_items
-           UNION ALL SELECT 'mkt_order_items', 'price', price FROM mkt_order_items),
+_FENCES_SQL = """
+WITH v AS (SELECT 'mkt_order_payments' AS table_name, 'payment_value' AS column_name, order_id, payment_sequential AS row_no, payment_value AS value FROM mkt_order_payments
+           UNION ALL SELECT 'mkt_order_items', 'freight_value', order_id, order_item_id, freight_value FROM mkt_order_items
+           UNION ALL SELECT 'mkt_order_items', 'price', order_id, order_item_id, price FROM mkt_order_items),
 r AS (SELECT table_name, column_name, value, ROW_NUMBER() OVER (PARTITION BY table_name, column_name ORDER BY value) - 1 AS i,
              COUNT(*) OVER (PARTITION BY table_name, column_name) AS n FROM v WHERE value IS NOT NULL),
 qs AS (SELECT * FROM (VALUES (0.25), (0.75)) t(p)),
@@ -406,13 +421,20 @@ q AS (SELECT table_name, column_name, p,
 f AS (SELECT table_name, column_name, MAX(qv) FILTER (WHERE p = 0.25) - 1.5 * (MAX(qv) FILTER (WHERE p = 0.75) - MAX(qv) FILTER (WHERE p = 0.25)) AS lo,
              MAX(qv) FILTER (WHERE p = 0.75) + 1.5 * (MAX(qv) FILTER (WHERE p = 0.75) - MAX(qv) FILTER (WHERE p = 0.25)) AS hi
       FROM q GROUP BY 1, 2)
-SELECT v.table_name, v.column_name, CAST(ROUND_EVEN(ANY_VALUE(f.lo), 2) AS DOUBLE) AS lower_fence,
+"""
+
+IQR_OUTLIER_REPORT_SQL = _FENCES_SQL + """SELECT v.table_name, v.column_name, CAST(ROUND_EVEN(ANY_VALUE(f.lo), 2) AS DOUBLE) AS lower_fence,
        CAST(ROUND_EVEN(ANY_VALUE(f.hi), 2) AS DOUBLE) AS upper_fence,
        COUNT(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) AS outliers,
        CAST(ROUND_EVEN(100.0 * COUNT(*) FILTER (WHERE v.value < f.lo OR v.value > f.hi) / COUNT(*), 2) AS DOUBLE) AS pct_of_rows
 FROM v LEFT JOIN f USING (table_name, column_name) GROUP BY 1, 2
 """
 
+OUTLIER_ROWS_SQL = _FENCES_SQL + """
+SELECT v.table_name, v.column_name, v.order_id, v.row_no, v.value, CASE WHEN v.value < f.lo THEN 'low' ELSE 'high' END AS side
+FROM v JOIN f USING (table_name, column_name) WHERE v.value < f.lo OR v.value > f.hi
+"""
+
 
 def _feature_pairs_sql() -> str:
     base = ORDER_FEATURE_TABLE_SQL.strip()

@@ -13,6 +13,7 @@ from pyspark.sql.types import DataType, StringType, TimestampNTZType
 from emporium.functions.naming import normalized_names
 from emporium.sources.market import RAW_TABLES
 from emporium.sources.paths import exists, is_dir
+from emporium.sources.quoted_csv import read_quoted_csv
 from emporium.sources.schemas import DECLARED, is_time_column
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,9 @@ log = logging.getLogger(__name__)
 # Leading or trailing white space of any Unicode kind.
 OUTER_SPACE = r"(?U)^\s+|\s+$"
 NULL_MARKERS = ("", "NA", "NaN", "NULL", "null", "nan", "N/A")
+# Text that stands for a missing value in hand-made CSV files.
+MISSING_TEXT = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN", "<NA>", "N/A", "NA",
+                "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
 def _typed(c: Column, source: DataType, target: DataType, name: str) -> Column:
@@ -72,10 +76,22 @@ def read_raw(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
         return spark.read.parquet(pq)
     if exists(spark, csv):
         # Free text may span lines; only the reviews carry it.
-        return csv_reader(spark, name).csv(csv)
+        return read_quoted_csv(spark, csv) if name == "mkt_order_reviews" else csv_reader(spark, name).csv(csv)
     return None
 
 
+def load_review_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The raw reviews from CSV files, whose comments may hold quotes, commas and line breaks.
+
+    Text that stands for a missing value becomes null and outer white space of
+    any kind is removed.  A number or time that can't be read raises.
+    """
+    raw, declared = read_quoted_csv(spark, path), DECLARED["mkt_order_reviews"]
+    return raw.select(*[
+        F.regexp_replace(F.when(~F.col(c).isin(*MISSING_TEXT), F.col(c)), OUTER_SPACE, "").alias(c) if isinstance(kind, StringType)
+        else F.col(c).cast(kind) for c, kind in declared.items()])
+
+
 def load_raw_table(spark: SparkSession, folder: str, name: str, **options) -> DataFrame:
     """One known raw table as it is stored, with reader options and no type
     or date conversion; an unknown name or a missing file raises."""
