@@ -1,8 +1,8 @@
 """Order-grain building blocks shared by the line-level reports.
 
-Every big input is hash-partitioned on ``order_id`` exactly once: distinct
-lines, per-order payment and review aggregates and the orders themselves all
-land on the same partitioning, so joining them needs no further shuffle.
+Lines are summed by the key of a lookup before they are joined with it.  A
+product, seller or order with a large share of all lines is then combined where
+its rows are read, and the same plan serves every size.
 """
 
 from __future__ import annotations
@@ -11,22 +11,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, english_category
-from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import Market
 
 ORDER_KEY = "order_id"
 
 
-def distinct_lines(items: DataFrame, by_order: bool = False) -> DataFrame:
-    """Order lines with exact repeated rows counted once; repeated copies
-    collapse map-side before the shuffle.
+def distinct_lines(items: DataFrame, *columns: str) -> DataFrame:
+    """Order lines with the given columns, exact repeated rows counted once.
 
-    With ``by_order`` the rows are hash-partitioned on ``order_id`` first, so
-    the de-duplication and every later join on the order key share one
-    shuffle; use it only when no order holds a large share of the lines.
-    Otherwise whole rows are hashed, which spreads even a huge order.
+    Rows with the same order and item number are copies, so the columns that a
+    report doesn't need are not read.  Whole rows are hashed, which spreads
+    even a huge order.
     """
-    return items.repartition(ORDER_KEY).dropDuplicates() if by_order else items.dropDuplicates()
+    return items.select(ORDER_KEY, "order_item_id", *columns).distinct()
 
 
 def order_payments(payments: DataFrame) -> DataFrame:
@@ -50,37 +47,32 @@ def order_reviews(reviews: DataFrame) -> DataFrame:
     )
 
 
-def order_facts(m: Market) -> DataFrame:
-    """One row per order with its payment and review roll-ups attached."""
-    o = m.orders.select(
-        ORDER_KEY, "customer_id", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date",
-    )
-    pay = order_payments(m.payments).drop("n_payments")
-    rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    return o.join(pay, ORDER_KEY, "left").join(rev, ORDER_KEY, "left")
+def known_orders(m: Market) -> DataFrame:
+    """Orders with their buyer key, status and dates."""
+    return m.orders.select(
+        ORDER_KEY, "customer_id", "order_status", F.col("order_purchase_timestamp").cast("date").alias("purchase_date"),
+        "order_delivered_customer_date", "order_estimated_delivery_date")
+
+
+def order_lines(m: Market, *columns: str) -> DataFrame:
+    """Distinct lines of known orders with the given columns and their order's attributes."""
+    return distinct_lines(m.items, *columns).join(known_orders(m), ORDER_KEY)
 
 
-def order_lines(m: Market, *, with_payment: bool = False, with_review: bool = False,
-                keep_unknown_orders: bool = False) -> DataFrame:
-    """Distinct order lines carrying their order's attributes.
+def order_totals(m: Market, *sums: str) -> DataFrame:
+    """One row per known order that has lines: ``n_lines``, the sums of the given line columns and the order's attributes.
 
-    Lines whose order is missing from the orders table are dropped unless
-    ``keep_unknown_orders``.  Payment and review roll-ups repeat on every
-    line of the order, so sums over lines count an order once per line.
+    Lines are summed before they meet their order, so one with very many lines is a single row by then.
     """
-    hot = m.hot("mkt_order_items", ORDER_KEY)
-    lines = distinct_lines(m.items, by_order=not hot)
-    orders = m.orders.select(
-        ORDER_KEY, "customer_id", "order_status", "order_purchase_timestamp",
-        "order_delivered_customer_date", "order_estimated_delivery_date",
-    ).withColumn("purchase_date", F.col("order_purchase_timestamp").cast("date"))
-    lookups = [(orders, "left" if keep_unknown_orders else "inner")]
-    if with_payment:
-        lookups.append((order_payments(m.payments).drop("n_payments"), "left"))
-    if with_review:
-        lookups.append((order_reviews(m.reviews).select(ORDER_KEY, "review_score"), "left"))
-    return join_lookups(lines, lookups, ORDER_KEY, hot)
+    per_order = distinct_lines(m.items, *sums).groupBy(ORDER_KEY).agg(
+        F.count(F.lit(1)).alias("n_lines"), *[F.sum(c).alias(c) for c in sums])
+    return per_order.join(known_orders(m), ORDER_KEY)
+
+
+def product_totals(m: Market, *sums: str) -> DataFrame:
+    """``product_id``, ``n_lines`` and the sums of the given columns over the distinct lines of known orders."""
+    return (distinct_lines(m.items, "product_id", *sums).join(m.orders.select(ORDER_KEY), ORDER_KEY, "left_semi")
+            .groupBy("product_id").agg(F.count(F.lit(1)).alias("n_lines"), *[F.sum(c).alias(c) for c in sums]))
 
 
 def product_categories(m: Market) -> DataFrame:
@@ -92,16 +84,15 @@ def product_categories(m: Market) -> DataFrame:
     )
 
 
-def with_category(lines: DataFrame, m: Market) -> DataFrame:
-    """Attach the English category; lines whose product is missing drop out.
-    A best-selling product takes the broadcast path."""
-    return join_lookups(lines, [(product_categories(m), "inner")], "product_id", m.hot("mkt_order_items", "product_id"))
+def with_category(per_product: DataFrame, m: Market) -> DataFrame:
+    """Attach the English category; rows whose product is missing drop out.
+    Sum the lines of a product first, so that a best-seller is a few rows."""
+    return per_product.join(product_categories(m), "product_id")
 
 
-def with_seller_state(lines: DataFrame, m: Market, how: str = "inner") -> DataFrame:
-    """Attach the seller's state; a dominant seller takes the broadcast path."""
-    sellers = m.sellers.select("seller_id", "seller_state")
-    return join_lookups(lines, [(sellers, how)], "seller_id", m.hot("mkt_order_items", "seller_id"))
+def with_seller_state(per_seller: DataFrame, m: Market) -> DataFrame:
+    """Attach the seller's state; sum the lines of a seller first."""
+    return per_seller.join(m.sellers.select("seller_id", "seller_state"), "seller_id")
 
 
 def buyers(m: Market) -> DataFrame:

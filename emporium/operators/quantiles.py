@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
 from emporium.operators.ranking import Key, prefix_sums
-from emporium.operators.skew import hot_keys, join_lookups
 
 POS = "decimal(38,12)"
 
@@ -41,16 +40,13 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float],
               .groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_w")))
     keys = [Key(g) for g in group_cols] + [Key(value)]
     ranked, _ = prefix_sums(counts, keys, weight="_w", out="_cum", **kw)
+    sizes = ranked.groupBy(*[F.col(g).alias(f"_of_{g}") for g in group_cols]).agg(
+        F.min(F.col("_cum") - F.col("_w")).alias("_start"), F.sum("_w").alias("n"))
     if group_cols:
-        # One text key per group (nulls included) so a group holding a large
-        # share of the distinct values can take the broadcast path.
-        ranked = ranked.withColumn("_gk", F.to_json(F.struct(*[F.col(g) for g in group_cols]), {"ignoreNullFields": "false"}))
-        sizes = ranked.groupBy("_gk").agg(
-            F.min(F.col("_cum") - F.col("_w")).alias("_start"), F.sum("_w").alias("n"))
-        joined = join_lookups(ranked, [(sizes, "inner")], "_gk", hot_keys(ranked, "_gk"))
+        same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols]
+        joined = ranked.join(sizes, same)
     else:
-        sizes = ranked.groupBy().agg(F.min(F.col("_cum") - F.col("_w")).alias("_start"), F.sum("_w").alias("n"))
-        joined = ranked.crossJoin(F.broadcast(sizes))
+        joined = ranked.crossJoin(F.broadcast(sizes))  # one row
     lo = F.col("_cum") - F.col("_w") - F.col("_start")
     hi = F.col("_cum") - F.col("_start")
     targets, aggs, finals = [], [], []

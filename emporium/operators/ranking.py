@@ -18,7 +18,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from emporium.operators.skew import hot_keys, join_lookups
 from emporium.session import checkpoint_dir
 
 
@@ -139,9 +138,7 @@ def smaller_counts(df: DataFrame, value: str, out: str = "_smaller", **kw) -> Da
     counts = df.groupBy(value).agg(F.count(F.lit(1)).alias("_w"))
     ranked, _ = prefix_sums(counts, [asc(value)], weight="_w", out="_cum", **kw)
     smaller = ranked.where(F.col(value).isNotNull()).select(value, (F.col("_cum") - F.col("_w")).alias(out))
-    # A value shared by a large share of rows takes the broadcast path.
-    joined = join_lookups(df, [(smaller, "left")], value, hot_keys(df, value))
-    return joined.withColumn(out, F.coalesce(out, F.lit(0)))
+    return df.join(smaller, value, "left").withColumn(out, F.coalesce(out, F.lit(0)))
 
 
 def percent_ranks(df: DataFrame, value: str, out: str = "_prank", **kw) -> DataFrame:

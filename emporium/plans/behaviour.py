@@ -3,20 +3,23 @@ performance per seller-to-buyer state lane and the spacing of repeat orders."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, rounded_ratio
 from emporium.operators.lines import ORDER_KEY, buyers, order_lines, with_seller_state
 from emporium.operators.ranking import asc, row_numbers
-from emporium.plans.profiling import column_profile
-from emporium.sources.market import Market
+from emporium.plans.profiling import null_profile
+from emporium.sources.market import RAW_TABLES, Market
 
 
 def null_ranking(spark: SparkSession, base: str, top: int = 20) -> DataFrame:
     """Columns of the raw tables that have nulls, worst share first."""
-    prof = column_profile(spark, base).where(F.col("nulls") > 0)
-    return (prof.orderBy(F.desc("null_pct"), F.desc("nulls"), "table_name", "column_name").limit(top)
+    m = Market(spark, base)
+    prof = reduce(DataFrame.unionByName, [null_profile(name, m.table(name)) for name in RAW_TABLES])
+    return (prof.where(F.col("nulls") > 0).orderBy(F.desc("null_pct"), F.desc("nulls"), "table_name", "column_name").limit(top)
             .select("table_name", "column_name", "nulls", "null_pct"))
 
 
@@ -24,8 +27,8 @@ def delivery_lane_times(spark: SparkSession, base: str) -> DataFrame:
     """Per (seller state, buyer state) lane over delivered lines with a
     delivery date: lines, orders, mean calendar delivery days and on-time share."""
     m = Market(spark, base)
-    lines = order_lines(m).where((F.col("order_status") == "delivered")
-                                 & F.col("order_delivered_customer_date").isNotNull())
+    lines = order_lines(m, "seller_id").where((F.col("order_status") == "delivered")
+                                              & F.col("order_delivered_customer_date").isNotNull())
     per_order = with_seller_state(lines, m).groupBy(ORDER_KEY, "customer_id", "seller_state").agg(
         F.count(F.lit(1)).alias("_lines"),
         F.first(F.datediff(F.col("order_delivered_customer_date").cast("date"), F.col("purchase_date"))).alias("_days"),

@@ -52,7 +52,7 @@ def seller_scorecard(spark: SparkSession, base: str) -> DataFrame:
     """Per seller: lines, orders, item revenue, on-time share of delivered
     lines and the mean review of its orders."""
     m = Market(spark, base)
-    lines = order_lines(m)
+    lines = order_lines(m, "seller_id", "price")
     delivered = (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull()
     on_time = delivered & (F.col("order_delivered_customer_date").cast("date")
                            <= F.col("order_estimated_delivery_date").cast("date"))

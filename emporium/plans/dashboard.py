@@ -12,21 +12,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, round_half_up, rounded_ratio
-from emporium.operators.lines import ORDER_KEY, buyers, order_lines, order_payments, order_reviews, with_category
+from emporium.operators.lines import (ORDER_KEY, buyers, order_lines, order_payments, order_reviews, order_totals,
+                                      with_category)
 from emporium.plans.sales import growth_pct
 from emporium.plans.star import dim_geolocation
 from emporium.sources.market import Market
 
 
-def _orders_with_lines(m: Market, lines: DataFrame | None = None) -> DataFrame:
+def _orders_with_lines(m: Market) -> DataFrame:
     """Per order with lines: line count, payment, review score and attributes."""
-    lines = order_lines(m) if lines is None else lines
-    per = lines.groupBy(ORDER_KEY, "customer_id", "purchase_date", "order_status",
-                        "order_delivered_customer_date", "order_estimated_delivery_date").agg(
-        F.count(F.lit(1)).alias("n_lines"))
     pay = order_payments(m.payments).select(ORDER_KEY, "payment_value", "payment_type")
     rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    return per.join(pay, ORDER_KEY, "left").join(rev, ORDER_KEY, "left")
+    return order_totals(m).join(pay, ORDER_KEY, "left").join(rev, ORDER_KEY, "left")
 
 
 PAYMENT_BASES = ("line", "order")
@@ -99,8 +96,8 @@ FROM m WINDOW w AS (ORDER BY year, month)
 def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Line-weighted revenue per category with share, orders and mean review."""
     m = Market(spark, base)
-    lines = with_category(order_lines(m), m)
-    per_order = lines.groupBy("category", ORDER_KEY).agg(F.count(F.lit(1)).alias("n_lines"))
+    per_pair = order_lines(m, "product_id").groupBy(ORDER_KEY, "product_id").agg(F.count(F.lit(1)).alias("n"))
+    per_order = with_category(per_pair, m).groupBy("category", ORDER_KEY).agg(F.sum("n").alias("n_lines"))
     per_order = per_order.join(order_payments(m.payments).select(ORDER_KEY, "payment_value"), ORDER_KEY, "left") \
         .join(order_reviews(m.reviews).select(ORDER_KEY, "review_score"), ORDER_KEY, "left")
     per = per_order.groupBy("category").agg(

@@ -15,7 +15,6 @@ from emporium.functions.columns import MONEY, floor_days, month_start, round_hal
 from emporium.operators.histogram import equal_width_histogram
 from emporium.operators.lines import ORDER_KEY
 from emporium.operators.quantiles import exact_quantiles
-from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import RAW_TABLES, Market
 from emporium.sources.schemas import DECLARED
 
@@ -39,6 +38,15 @@ def _table_profile(name: str, df: DataFrame) -> DataFrame:
         "n_unique")
 
 
+def null_profile(name: str, df: DataFrame) -> DataFrame:
+    """One row per column: nulls and their share of the rows."""
+    one = df.agg(F.count(F.lit(1)).alias("_rows"), F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.count_if(F.col(f"`{c}`").isNull()).alias("nulls")) for c in df.columns]).alias("_columns"))
+    return one.select("_rows", F.inline("_columns")).select(
+        F.lit(name).alias("table_name"), "column_name", "nulls",
+        F.coalesce(rounded_ratio(F.col("nulls") * 100, "_rows", half_even=True).cast("double"), F.lit(0.0)).alias("null_pct"))
+
+
 def column_profile(spark: SparkSession, base: str) -> DataFrame:
     """Profile every column of every raw table."""
     m = Market(spark, base)
@@ -232,8 +240,8 @@ def top_categories_by_lines(spark: SparkSession, base: str, top: int = 20) -> Da
     m = Market(spark, base)
     cat = m.products.join(m.translation, "product_category_name", "left").select(
         "product_id", F.coalesce("product_category_name_english", "product_category_name").alias("category"))
-    lines = join_lookups(m.items.select("product_id"), [(cat, "left")], "product_id", m.hot("mkt_order_items", "product_id"))
-    counts = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n"))
+    per_product = m.items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_product.join(cat, "product_id", "left").groupBy("category").agg(F.sum("n").alias("n"))
     total = m.items.agg(F.count(F.lit(1)).alias("_all"))
     return _ranked_top(counts, "category", top, total)
 
@@ -308,8 +316,7 @@ def order_features(m: Market) -> DataFrame:
     prod = m.products.select(
         "product_id", "product_weight_g",
         (F.col("product_length_cm") * F.col("product_height_cm") * F.col("product_width_cm")).cast("double").alias("_cm3"))
-    items = join_lookups(m.items.select(ORDER_KEY, "product_id", "price", "freight_value"), [(prod, "left")],
-                         "product_id", m.hot("mkt_order_items", "product_id"))
+    items = m.items.select(ORDER_KEY, "product_id", "price", "freight_value").join(prod, "product_id", "left")
     zero = F.lit(0.0)
     per_items = items.groupBy(ORDER_KEY).agg(
         F.coalesce(F.sum(F.col("price").cast("double")), zero).alias("price"),

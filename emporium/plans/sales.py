@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import MONEY, round_half_up, rounded_ratio
-from emporium.operators.lines import (ORDER_KEY, buyers, distinct_lines, order_lines,
-                                      order_payments, with_category, with_seller_state)
+from emporium.operators.lines import (ORDER_KEY, buyers, distinct_lines, order_lines, order_payments, order_reviews,
+                                      order_totals, product_totals, with_category, with_seller_state)
 from emporium.operators.quantiles import exact_quantiles
-from emporium.operators.skew import hot_keys, join_lookups
 from emporium.operators.ranking import asc, desc, ntile_of, row_numbers, smaller_counts
 from emporium.sources.market import Market
 
@@ -35,9 +34,10 @@ def growth_pct(current: F.Column, previous: F.Column) -> F.Column:
 def top_categories_revenue(spark: SparkSession, base: str, top: int = 10) -> DataFrame:
     """Ten categories with the most item revenue, with mean price and lines."""
     m = Market(spark, base)
-    lines = with_category(distinct_lines(m.items), m)
-    per_cat = lines.groupBy("category").agg(
-        F.sum("price").alias("total_revenue"), F.count(F.lit(1)).alias("items_sold"))
+    per_product = distinct_lines(m.items, "product_id", "price").groupBy("product_id").agg(
+        F.sum("price").alias("price"), F.count(F.lit(1)).alias("n"))
+    per_cat = with_category(per_product, m).groupBy("category").agg(
+        F.sum("price").alias("total_revenue"), F.sum("n").alias("items_sold"))
     return (per_cat.orderBy(F.desc("total_revenue"), F.asc("category")).limit(top)
             .select("category", F.col("total_revenue").cast(MONEY).alias("total_revenue"),
                     mean_money("total_revenue", "items_sold").alias("avg_item_price"),
@@ -60,10 +60,7 @@ GROUP BY category ORDER BY total_revenue DESC, category LIMIT 10
 def state_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Item revenue, distinct orders and distinct people per buyer state."""
     m = Market(spark, base)
-    # Order grain first: the lines are already partitioned by order, so this
-    # aggregate needs no shuffle and the buyer join moves one row per order.
-    per_order = order_lines(m).groupBy(ORDER_KEY, "customer_id").agg(F.sum("price").alias("revenue")) \
-        .join(buyers(m), "customer_id", "inner")
+    per_order = order_totals(m, "price").withColumnRenamed("price", "revenue").join(buyers(m), "customer_id")
     per_person = per_order.groupBy("customer_state", "customer_unique_id").agg(
         F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("orders"))
     return (per_person.groupBy("customer_state").agg(
@@ -83,9 +80,8 @@ GROUP BY c.customer_state
 
 
 def _monthly_price(m: Market) -> DataFrame:
-    lines = order_lines(m)
-    return lines.groupBy(F.year("purchase_date").alias("year"),
-                         F.month("purchase_date").alias("month")).agg(F.sum("price").alias("revenue"))
+    return order_totals(m, "price").groupBy(F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")) \
+        .agg(F.sum("price").alias("revenue"))
 
 
 def monthly_revenue_trend(spark: SparkSession, base: str) -> DataFrame:
@@ -120,8 +116,7 @@ FROM m
 def top_products_per_category(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """The three highest-revenue products of every category."""
     m = Market(spark, base)
-    lines = with_category(order_lines(m), m)
-    per = lines.groupBy("category", "product_id").agg(F.sum("price").alias("revenue"))
+    per = with_category(product_totals(m, "price"), m).withColumnRenamed("price", "revenue")
     # The rank filter lets Spark keep a per-partition top-k before the
     # window shuffle, so a large category never lands whole in one task.
     w = Window.partitionBy("category").orderBy(F.desc("revenue"), F.asc("product_id"))
@@ -144,13 +139,10 @@ FROM k WHERE product_rank <= 3
 """
 
 
-def line_payments_by_order(m: Market, keep_unknown_orders: bool = False) -> DataFrame:
-    """Per order: its line count and summed payment (null when unpaid), the
-    base of the line-weighted payment reports."""
-    lines = order_lines(m, keep_unknown_orders=keep_unknown_orders)
-    per_order = lines.groupBy(ORDER_KEY, "customer_id", "purchase_date").agg(
-        F.count(F.lit(1)).alias("n_lines"))
-    return per_order.join(order_payments(m.payments).drop("n_payments"), ORDER_KEY, "left")
+def line_payments_by_order(m: Market) -> DataFrame:
+    """Per order with lines: its line count and summed payment (null when
+    unpaid), the base of the line-weighted payment reports."""
+    return order_totals(m).join(order_payments(m.payments), ORDER_KEY, "left")
 
 
 def top_spenders(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
@@ -189,7 +181,7 @@ SELECT * FROM r WHERE spend_rank <= 5
 def top_decile_products(spark: SparkSession, base: str) -> DataFrame:
     """Products in the top decile of item revenue, with percent rank and decile."""
     m = Market(spark, base)
-    per = order_lines(m).groupBy("product_id").agg(F.sum("price").cast(MONEY).alias("revenue"))
+    per = product_totals(m, "price").select("product_id", F.col("price").cast(MONEY).alias("revenue"))
     ranked, n = row_numbers(per, [asc("revenue"), asc("product_id")], out="_rn")
     ranked = ranked.withColumn("decile", ntile_of("_rn", n, 10))
     # Percent rank is the share of the other products that earn less; a single product has rank 0.
@@ -219,8 +211,7 @@ def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
                       F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM").alias("month"))
               .distinct())
     first = active.groupBy("customer_unique_id").agg(F.min("month").alias("cohort_month"))
-    hot = hot_keys(active, "customer_unique_id")
-    cells = (join_lookups(active, [(first, "inner")], "customer_unique_id", hot)
+    cells = (active.join(first, "customer_unique_id")
              .withColumn("cohort_index", F.months_between("month", "cohort_month").cast("int"))
              .groupBy("cohort_month", "cohort_index")
              .agg(F.count(F.lit(1)).alias("active_customers")))
@@ -291,19 +282,20 @@ SELECT *, CAST(r_score AS VARCHAR) || CAST(f_score AS VARCHAR) || CAST(m_score A
 """
 
 
-def _delivered_lines(m: Market) -> DataFrame:
-    return order_lines(m).where((F.col("order_status") == "delivered")
+def _delivered_lines(m: Market, *columns: str) -> DataFrame:
+    return order_lines(m, *columns).where((F.col("order_status") == "delivered")
                                 & F.col("order_delivered_customer_date").isNotNull())
 
 
 def on_time_by_seller_state(spark: SparkSession, base: str) -> DataFrame:
     """Share of delivered lines that arrived by the estimated date, per seller state."""
     m = Market(spark, base)
-    lines = with_seller_state(_delivered_lines(m), m)
     on_time = (F.col("order_delivered_customer_date").cast("date")
                <= F.col("order_estimated_delivery_date").cast("date"))
-    per = lines.groupBy("seller_state").agg(
-        F.count(F.lit(1)).alias("n_deliveries"), F.count_if(on_time).alias("n_on_time"))
+    per_seller = _delivered_lines(m, "seller_id").groupBy("seller_id").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(on_time).alias("on_time"))
+    per = with_seller_state(per_seller, m).groupBy("seller_state").agg(
+        F.sum("n").alias("n_deliveries"), F.sum("on_time").alias("n_on_time"))
     return per.withColumn("on_time_delivery_pct", round_half_up(
         F.col("n_on_time").cast("decimal(20,0)") * 100 / F.col("n_deliveries"), 2).cast(MONEY))
 
@@ -322,10 +314,10 @@ GROUP BY 1
 def delivery_days_by_category(spark: SparkSession, base: str) -> DataFrame:
     """Mean delivery time in calendar days per category over delivered lines."""
     m = Market(spark, base)
-    lines = with_category(_delivered_lines(m), m)
     days = F.datediff(F.col("order_delivered_customer_date").cast("date"), F.col("purchase_date"))
-    per = lines.groupBy("category").agg(F.count(F.lit(1)).alias("n_items"),
-                                        F.sum(days).alias("_days"))
+    per_product = _delivered_lines(m, "product_id").groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(days).alias("days"))
+    per = with_category(per_product, m).groupBy("category").agg(F.sum("n").alias("n_items"), F.sum("days").alias("_days"))
     return per.select("category", "n_items", round_half_up(
         F.col("_days").cast("decimal(20,0)") / F.col("n_items"), 2).cast(MONEY).alias("avg_delivery_days"))
 
@@ -344,10 +336,7 @@ GROUP BY 1
 
 
 def _line_payment_types(m: Market) -> DataFrame:
-    lines = order_lines(m).groupBy(ORDER_KEY).agg(F.count(F.lit(1)).alias("n_lines"))
-    return lines.join(order_payments(m.payments), ORDER_KEY, "inner") \
-        .where(F.col("payment_type").isNotNull()) \
-        .groupBy("payment_type").agg(
+    return line_payments_by_order(m).where(F.col("payment_type").isNotNull()).groupBy("payment_type").agg(
             F.sum(F.col("payment_value") * F.col("n_lines")).alias("revenue"))
 
 
@@ -374,11 +363,12 @@ SELECT payment_type, CAST(ROUND(revenue, 2) AS DECIMAL(18,2)) AS revenue,
 def installments_by_review(spark: SparkSession, base: str) -> DataFrame:
     """Line-weighted mean installments and payment per order review score."""
     m = Market(spark, base)
-    lines = order_lines(m, with_payment=True, with_review=True).where(F.col("review_score").isNotNull())
-    per = lines.groupBy("review_score").agg(
-        F.count(F.lit(1)).alias("n_items"),
-        F.sum("payment_installments").alias("_inst"), F.count("payment_installments").alias("_ni"),
-        F.sum("payment_value").alias("_pay"), F.count("payment_value").alias("_np"))
+    orders = line_payments_by_order(m).join(order_reviews(m.reviews), ORDER_KEY).where(F.col("review_score").isNotNull())
+    n = F.col("n_lines")
+    per = orders.groupBy("review_score").agg(
+        F.sum(n).alias("n_items"),
+        F.sum(n * F.col("payment_installments")).alias("_inst"), F.sum(F.when(F.col("payment_installments").isNotNull(), n)).alias("_ni"),
+        F.sum(n * F.col("payment_value")).alias("_pay"), F.sum(F.when(F.col("payment_value").isNotNull(), n)).alias("_np"))
     return per.select(
         "review_score", "n_items",
         round_half_up(F.try_divide(F.col("_inst").cast("decimal(20,0)"), F.col("_ni")), 2)
@@ -424,9 +414,9 @@ FROM m GROUP BY 1
 def best_category_per_quarter(spark: SparkSession, base: str) -> DataFrame:
     """The highest-revenue category of every calendar quarter."""
     m = Market(spark, base)
-    lines = with_category(order_lines(m), m)
-    per = lines.groupBy(F.year("purchase_date").alias("year"), F.quarter("purchase_date").alias("quarter"),
-                        "category").agg(F.sum("price").alias("revenue"))
+    per_product = order_lines(m, "product_id", "price").groupBy(
+        F.year("purchase_date").alias("year"), F.quarter("purchase_date").alias("quarter"), "product_id").agg(F.sum("price").alias("price"))
+    per = with_category(per_product, m).groupBy("year", "quarter", "category").agg(F.sum("price").alias("revenue"))
     w = Window.partitionBy("year", "quarter").orderBy(F.desc("revenue"), F.asc("category"))
     return (per.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
             .select("year", "quarter", "category", F.col("revenue").cast(MONEY).alias("revenue")))
@@ -447,8 +437,7 @@ SELECT year, quarter, category, CAST(revenue AS DECIMAL(18,2)) AS revenue FROM (
 
 def order_values(m: Market) -> DataFrame:
     """Per order with lines: summed line price and the buyer's state."""
-    per_order = order_lines(m).groupBy(ORDER_KEY, "customer_id").agg(F.sum("price").alias("order_value"))
-    return per_order.join(buyers(m).select("customer_id", "customer_state"), "customer_id", "inner")
+    return order_totals(m, "price").withColumnRenamed("price", "order_value").join(buyers(m).select("customer_id", "customer_state"), "customer_id", "inner")
 
 
 def order_value_by_state(spark: SparkSession, base: str) -> DataFrame:
@@ -488,7 +477,7 @@ FROM v GROUP BY 1
 def category_mix(spark: SparkSession, base: str) -> DataFrame:
     """Each category's share of item revenue, every distinct line once."""
     m = Market(spark, base)
-    per = with_category(order_lines(m), m).groupBy("category").agg(F.sum("price").alias("revenue"))
+    per = with_category(product_totals(m, "price"), m).groupBy("category").agg(F.sum("price").alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("category", F.col("revenue").cast(MONEY).alias("revenue"),
                       rounded_ratio(F.col("revenue") * 100, total).cast(MONEY).alias("mix_pct"))

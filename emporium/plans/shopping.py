@@ -17,7 +17,6 @@ from pyspark.sql.types import NumericType
 from emporium.functions.columns import MONEY, lookup, round_half_up, rounded_ratio
 from emporium.functions.naming import normalized_names
 from emporium.operators.quantiles import exact_quantiles
-from emporium.operators.skew import hot_keys, join_lookups
 from emporium.sources.market import Market
 
 log = logging.getLogger(__name__)
@@ -40,28 +39,38 @@ def flags_agree(df: DataFrame, a: str = "discount_applied", b: str = "promo_code
     return df.agg(F.coalesce(F.bool_and(F.coalesce(F.col(a) == F.col(b), F.lit(False))), F.lit(True)).alias("agree"))
 
 
-def clean_survey(raw: DataFrame) -> DataFrame:
-    """The cleaned survey table."""
-    df = raw.toDF(*normalized_names(raw.columns)).withColumnRenamed("purchase_amount_usd", "purchase_amount")
+def named(raw: DataFrame) -> DataFrame:
+    """The survey under its clean column names; reports that need no medians or quartiles start from here."""
+    return raw.toDF(*normalized_names(raw.columns)).withColumnRenamed("purchase_amount_usd", "purchase_amount")
+
+
+def with_ratings(df: DataFrame) -> DataFrame:
+    """Missing ratings filled with the median of their category."""
     medians = exact_quantiles(df, "review_rating", [0.5], ["category"], names=["_median"]).select(
         "category", F.col("_median").cast("double").alias("_median"))
-    # A few categories hold most shoppers: those take the broadcast path.
-    filled = join_lookups(df, [(medians, "left")], "category", hot_keys(df, "category")).withColumn(
-        "review_rating", F.coalesce("review_rating", "_median")).drop("_median")
+    return df.join(medians, "category", "left").withColumn("review_rating", F.coalesce("review_rating", "_median")).drop("_median")
+
+
+def with_age_groups(df: DataFrame) -> DataFrame:
+    """Ages binned at the quartiles of all ages."""
     quartiles = exact_quantiles(df, "age", [0.25, 0.5, 0.75], names=["_q1", "_q2", "_q3"]).drop("n")
     age = F.col("age")
     group = (F.when(age <= F.col("_q1"), "Young Adult").when(age <= F.col("_q2"), "Adult")
              .when(age <= F.col("_q3"), "Middle-aged").when(age.isNotNull(), "Senior"))
     # Quartiles are one row.
-    out = (filled.crossJoin(F.broadcast(quartiles)).withColumn("age_group", group)
-           .withColumn("purchase_frequency_days", lookup(FREQUENCY_DAYS, "frequency_of_purchases").cast("int"))
-           .drop("_q1", "_q2", "_q3", "promo_code_used"))
+    return df.crossJoin(F.broadcast(quartiles)).withColumn("age_group", group).drop("_q1", "_q2", "_q3")
+
+
+def clean_survey(raw: DataFrame) -> DataFrame:
+    """The cleaned survey table."""
+    out = with_age_groups(with_ratings(named(raw))).withColumn(
+        "purchase_frequency_days", lookup(FREQUENCY_DAYS, "frequency_of_purchases").cast("int")).drop("promo_code_used")
     extra = [c for c in out.columns if c not in CLEAN_COLUMNS]
     return out.select(*[c for c in CLEAN_COLUMNS if c in out.columns], *extra)
 
 
-def cleaned(spark: SparkSession, base: str) -> DataFrame:
-    return clean_survey(Market(spark, base).survey)
+def survey(spark: SparkSession, base: str) -> DataFrame:
+    return named(Market(spark, base).survey)
 
 
 def shopping_table_cleanup(spark: SparkSession, base: str, jdbc_url: str | None = None,
@@ -101,7 +110,7 @@ SHOPPING_TABLE_CLEANUP_SQL = _CLEAN_SQL + "SELECT * FROM cl"
 
 def revenue_by_gender(spark: SparkSession, base: str) -> DataFrame:
     """Total purchase amount by gender."""
-    return cleaned(spark, base).groupBy("gender").agg(F.sum("purchase_amount").cast("long").alias("revenue"))
+    return survey(spark, base).groupBy("gender").agg(F.sum("purchase_amount").cast("long").alias("revenue"))
 
 
 REVENUE_BY_GENDER_SQL = _CLEAN_SQL + "SELECT gender, CAST(SUM(purchase_amount) AS BIGINT) AS revenue FROM cl GROUP BY 1"
@@ -109,7 +118,7 @@ REVENUE_BY_GENDER_SQL = _CLEAN_SQL + "SELECT gender, CAST(SUM(purchase_amount) A
 
 def discounted_big_purchases(spark: SparkSession, base: str) -> DataFrame:
     """Discounted purchases at or above the mean purchase amount."""
-    s = cleaned(spark, base)
+    s = survey(spark, base)
     mean = s.agg(F.avg("purchase_amount").alias("_mean"))
     return (s.crossJoin(F.broadcast(mean))
             .where((F.col("discount_applied") == "Yes") & (F.col("purchase_amount") >= F.col("_mean")))
@@ -124,7 +133,7 @@ WHERE discount_applied = 'Yes' AND purchase_amount >= (SELECT AVG(purchase_amoun
 
 def top_rated_items(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Five items with the highest mean rating."""
-    per = cleaned(spark, base).groupBy("item_purchased").agg(F.avg("review_rating").alias("_mean"))
+    per = with_ratings(survey(spark, base)).groupBy("item_purchased").agg(F.avg("review_rating").alias("_mean"))
     return (per.orderBy(F.col("_mean").desc_nulls_last(), F.asc("item_purchased")).limit(top)
             .select("item_purchased", round_half_up("_mean", 2).cast(MONEY).alias("average_rating")))
 
@@ -141,7 +150,7 @@ def _mean_amount(c: str = "purchase_amount") -> F.Column:
 
 def shipping_type_spend(spark: SparkSession, base: str) -> DataFrame:
     """Mean purchase amount for Standard against Express shipping."""
-    s = cleaned(spark, base).where(F.col("shipping_type").isin("Standard", "Express"))
+    s = survey(spark, base).where(F.col("shipping_type").isin("Standard", "Express"))
     return s.groupBy("shipping_type").agg(_mean_amount().alias("avg_purchase_amount"))
 
 
@@ -153,7 +162,7 @@ WHERE shipping_type IN ('Standard', 'Express') GROUP BY 1
 
 def subscription_comparison(spark: SparkSession, base: str) -> DataFrame:
     """Subscribers against other shoppers: head count, mean and total spend."""
-    s = cleaned(spark, base)
+    s = survey(spark, base)
     per = s.groupBy("subscription_status").agg(
         F.count(F.lit(1)).alias("total_customers"), _mean_amount().alias("avg_spend"),
         F.sum("purchase_amount").cast("long").alias("total_revenue"))
@@ -168,7 +177,7 @@ SELECT subscription_status, COUNT(*) AS total_customers, CAST(ROUND(AVG(purchase
 
 def item_discount_rate(spark: SparkSession, base: str, top: int = 5) -> DataFrame:
     """Five items with the highest share of discounted purchases."""
-    s = cleaned(spark, base)
+    s = survey(spark, base)
     per = s.groupBy("item_purchased").agg(rounded_ratio(
         F.count_if(F.col("discount_applied") == "Yes") * 100, F.count(F.lit(1)))
         .cast(MONEY).alias("discount_rate"))
@@ -185,7 +194,7 @@ def shopper_segments(spark: SparkSession, base: str) -> DataFrame:
     """New (one previous purchase), Returning (2–10) and Loyal (the rest)."""
     p = F.col("previous_purchases")
     seg = F.when(p == 1, "New").when(p.between(2, 10), "Returning").otherwise("Loyal")
-    return cleaned(spark, base).groupBy(seg.alias("customer_segment")).agg(F.count(F.lit(1)).alias("n"))
+    return survey(spark, base).groupBy(seg.alias("customer_segment")).agg(F.count(F.lit(1)).alias("n"))
 
 
 SHOPPER_SEGMENTS_SQL = _CLEAN_SQL + """
@@ -196,7 +205,7 @@ SELECT CASE WHEN previous_purchases = 1 THEN 'New' WHEN previous_purchases BETWE
 
 def top_items_per_category(spark: SparkSession, base: str, top: int = 3) -> DataFrame:
     """The three most purchased items in each category."""
-    per = cleaned(spark, base).groupBy("category", "item_purchased").agg(F.count(F.lit(1)).alias("total_orders"))
+    per = survey(spark, base).groupBy("category", "item_purchased").agg(F.count(F.lit(1)).alias("total_orders"))
     w = Window.partitionBy("category").orderBy(F.desc("total_orders"), F.asc("item_purchased"))
     return (per.withColumn("item_rank", F.row_number().over(w).cast("int")).where(F.col("item_rank") <= top)
             .select("item_rank", "category", "item_purchased", "total_orders"))
@@ -210,7 +219,7 @@ SELECT * FROM (SELECT CAST(ROW_NUMBER() OVER (PARTITION BY category ORDER BY COU
 
 def repeat_buyers_by_subscription(spark: SparkSession, base: str, more_than: int = 5) -> DataFrame:
     """Shoppers with more than five previous purchases, by subscription."""
-    s = cleaned(spark, base).where(F.col("previous_purchases") > more_than)
+    s = survey(spark, base).where(F.col("previous_purchases") > more_than)
     return s.groupBy("subscription_status").agg(F.count(F.lit(1)).alias("repeat_buyers"))
 
 
@@ -221,7 +230,7 @@ SELECT subscription_status, COUNT(*) AS repeat_buyers FROM cl WHERE previous_pur
 
 def revenue_by_age_group(spark: SparkSession, base: str) -> DataFrame:
     """Total purchase amount per age group, highest first."""
-    per = cleaned(spark, base).groupBy("age_group").agg(F.sum("purchase_amount").cast("long").alias("total_revenue"))
+    per = with_age_groups(survey(spark, base)).groupBy("age_group").agg(F.sum("purchase_amount").cast("long").alias("total_revenue"))
     return per.orderBy(F.desc("total_revenue"))
 
 

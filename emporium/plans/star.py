@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from emporium.functions.columns import english_category
 from emporium.operators.lines import ORDER_KEY, distinct_lines, order_payments, order_reviews
-from emporium.operators.skew import hot_keys, join_lookups
-from emporium.session import work_dir
+from emporium.plans.views import assert_left_join_kept_rows
+from emporium.session import checkpoint_dir, work_dir
 from emporium.sources.market import Market
 from emporium.sources.paths import remove_own
 
@@ -85,19 +85,26 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
     )
 
 
-def fact_order_item(m: Market, items: DataFrame | None = None) -> DataFrame:
-    """The order-line fact over distinct lines (or over ``items`` as given)."""
-    hot = m.hot("mkt_order_items", ORDER_KEY) if items is None else hot_keys(items, ORDER_KEY)
-    lines = distinct_lines(m.items, by_order=not hot) if items is None else items
+def fact_lines(m: Market) -> DataFrame:
+    """The distinct lines that the fact holds one row for."""
+    return distinct_lines(m.items, "product_id", "seller_id", "price", "freight_value")
+
+
+def fact_order_item(m: Market) -> DataFrame:
+    """The order-line fact over distinct lines.
+
+    Orders, payments and reviews meet first, one row per order each, so that
+    the lines take part in a single join, whose large orders adaptive execution
+    can split.
+    """
     orders = m.orders.select(
         ORDER_KEY, "customer_id", "order_status",
         F.col("order_purchase_timestamp").cast("date").alias("date_id"),
         F.col("order_delivered_customer_date").cast("date").alias("delivered_customer_date"),
         F.col("order_estimated_delivery_date").cast("date").alias("order_estimated_delivery_date"))
-    pay = order_payments(m.payments).drop("n_payments")
-    rev = order_reviews(m.reviews).select(ORDER_KEY, "review_score")
-    return join_lookups(lines, [(orders, "left"), (pay, "left"), (rev, "left")], ORDER_KEY, hot) \
-        .select(*FACT_COLUMNS)
+    facts = (orders.join(order_payments(m.payments).drop("n_payments"), ORDER_KEY, "full")
+             .join(order_reviews(m.reviews).select(ORDER_KEY, "review_score"), ORDER_KEY, "full"))
+    return fact_lines(m).join(facts, ORDER_KEY, "left").select(*FACT_COLUMNS)
 
 
 def star_tables(m: Market) -> dict[str, DataFrame]:
@@ -160,9 +167,10 @@ def constraint_checks(tables: dict[str, DataFrame]) -> DataFrame:
 def star_constraint_check(spark: SparkSession, base: str) -> DataFrame:
     """Key violations of the star, with the fact over every raw line."""
     m = Market(spark, base)
-    tables = star_tables(m)
-    tables["fact_order_item"] = fact_order_item(m, items=m.items)
-    return constraint_checks(tables)
+    orders = m.orders.select(ORDER_KEY, "customer_id", F.col("order_purchase_timestamp").cast("date").alias("date_id"))
+    keys = m.items.select(ORDER_KEY, "order_item_id", "product_id", "seller_id").join(orders, ORDER_KEY, "left")
+    checkpoint_dir(spark)
+    return constraint_checks(star_tables(m) | {"fact_order_item": keys.checkpoint()})  # read by six checks
 
 
 def assert_constraints(checks: DataFrame) -> None:
@@ -188,12 +196,12 @@ def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = No
     return written
 
 
-def publish_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
+def publish_star(tables: dict[str, DataFrame], root: str, lines: DataFrame | None = None) -> dict[str, int]:
     """Write every table once to a staging area of this run, check keys on the
     staged copies, then publish them under ``root`` (dimensions before the
     fact, the fact partitioned by purchase month) and verify read-back counts.
     The fact is computed once; a failed check leaves the published tables as
-    they were."""
+    they were.  Given ``lines``, the fact must have as many rows."""
     spark = next(iter(tables.values())).sparkSession
     staging = os.path.join(root, "_staging", uuid.uuid4().hex)
     try:
@@ -201,6 +209,8 @@ def publish_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(os.path.join(staging, name))
             staged[name] = spark.read.parquet(os.path.join(staging, name))
+        if lines is not None:
+            assert_left_join_kept_rows(lines, staged["fact_order_item"], "fact_order_item")
         assert_constraints(constraint_checks(staged))
         counts = {}
         for name, df in staged.items():
@@ -219,7 +229,8 @@ def publish_star(tables: dict[str, DataFrame], root: str) -> dict[str, int]:
 def build_star_schema(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """Build, check and publish the star; returns the published fact."""
     root = root or work_dir(spark, "star")
-    publish_star(star_tables(Market(spark, base)), root)
+    m = Market(spark, base)
+    publish_star(star_tables(m), root, fact_lines(m))
     return spark.read.parquet(os.path.join(root, "fact_order_item")).select(*FACT_COLUMNS)
 
 

@@ -91,16 +91,6 @@ class Market:
     def survey(self) -> DataFrame:
         return self.table("shopping_survey")
 
-    def hot(self, name: str, column: str) -> list:
-        """Keys of ``column`` holding a large share of table ``name`` (computed
-        once per data set)."""
-        from emporium.operators.skew import hot_keys
-
-        cache = self.__dict__.setdefault("_hot", {})
-        if (name, column) not in cache:
-            cache[(name, column)] = hot_keys(self.table(name), column)
-        return cache[(name, column)]
-
     def raw(self) -> dict[str, DataFrame]:
         """All raw tables by name."""
         return {name: self.table(name) for name in RAW_TABLES}

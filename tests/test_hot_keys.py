@@ -1,8 +1,8 @@
 """Reports stay exact when one order, product, seller and person each hold
-a third of all lines, so their rows take the split broadcast path.  The
-rows are made up for the test."""
+a third of all lines or more.  The rows are made up for the test."""
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -50,12 +50,18 @@ def test_reports_with_hot_keys_match_sql(spark, hot_base, fn, sql):
     assert not compare(fn(spark, hot_base), duck(hot_base), sql)
 
 
-def test_hot_keys_are_detected(spark, hot_base):
-    from emporium.sources.market import Market
+def test_totals_with_hot_keys(spark, hot_base):
+    # The 60 orders have a line of 10 to 69 each; the large one has 60 more of 5 to 8, which add 390.
+    assert [tuple(r) for r in sales.top_categories_revenue(spark, hot_base).collect()] == [("unknown", 2760, 23, 120)]
+    products = sales.top_products_per_category(spark, hot_base).collect()
+    assert sorted((r.product_rank, r.product_id, r.revenue) for r in products) == [(1, "p_hot", 390), (2, "p3", 369), (3, "p2", 360)]
+    assert sorted(map(tuple, sales.state_revenue(spark, hot_base).collect())) == [("RJ", 1560, 30, 21), ("SP", 1200, 30, 21)]
+    # Payments of 20 to 79, that of the large order 61 times.
+    overview = dashboard.kpi_overview(spark, hot_base).first()
+    assert (overview.total_orders, overview.total_revenue) == (60, 4170)
+    card = {r.seller_id: r for r in customers.seller_scorecard(spark, hot_base).collect()}["s_hot"]
+    assert (card.n_lines, card.n_orders, card.revenue, card.on_time_pct) == (60, 1, Decimal(390), 100.0)
 
-    m = Market(spark, hot_base)
-    assert m.hot("mkt_order_items", "order_id") == ["o000"]
-    assert "p_hot" in m.hot("mkt_order_items", "product_id")
-    assert "s_hot" in m.hot("mkt_order_items", "seller_id")
-    fact = star.fact_order_item(m)
-    assert not compare(fact, duck(hot_base), star.BUILD_STAR_SCHEMA_SQL)
+
+def test_the_star_keeps_every_line_of_a_hot_order(spark, hot_base, scratch_dir):
+    assert not compare(star.build_star_schema(spark, hot_base, f"{scratch_dir}/hot-star"), duck(hot_base), star.BUILD_STAR_SCHEMA_SQL)

@@ -103,17 +103,3 @@ def test_histogram_of_a_constant_column_has_one_bin(spark):
     df = spark.createDataFrame([(3.0,), (3.0,)], "v double")
     h = equal_width_histogram(df, "v", 60).collect()
     assert [(r.bin, r.lo, r.hi, r.n) for r in h] == [(0, 3.0, 3.0, 2)]
-
-
-def test_split_join_with_a_key_holding_a_third_of_rows(spark):
-    from emporium.operators.skew import hot_keys, join_lookups
-
-    rows = [("hot" if i % 3 == 0 else f"k{i % 50}", i) for i in range(3000)] + [(None, -1)]
-    big = spark.createDataFrame(rows, "k string, v int")
-    lookup = spark.createDataFrame([("hot", "H")] + [(f"k{i}", f"L{i}") for i in range(0, 50, 2)], "k string, label string")
-    hot = hot_keys(big, "k")
-    assert "hot" in hot and len(hot) <= 20
-    for how in ("inner", "left"):
-        got = sorted((str(r) for r in join_lookups(big, [(lookup, how)], "k", hot).collect()))
-        want = sorted((str(r) for r in big.join(lookup, "k", how).collect()))
-        assert got == want, how
