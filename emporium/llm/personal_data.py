@@ -39,7 +39,8 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-CANDIDATE = re.compile(r"[^\s@]+@[^\s@]+|\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
+NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9]){6,}")
+WORD = re.compile(r"[^\s@]+")
 
 
 def luhn(digits: str) -> bool:
@@ -68,21 +69,37 @@ def emails(text: str) -> Iterator[Span]:
 def plain_spans(text: str) -> list[Span]:
     """What the patterns find, by kind and then by place."""
     found = list(emails(text))
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p.lstrip("0") or 0) < 256
+                                                                for p in m[0].split("."))]
     found += [("card", *m.span()) for m in CARD.finditer(text) if 16 <= len(d := digits_of(m[0])) <= 19 and luhn(d)]
     return found + [("phone", *m.span()) for m in PHONE.finditer(text) if 8 <= len(digits_of(m[0])) <= 15]
 
 
+def tokens_like_data(text: str) -> Iterator[tuple[int, int]]:
+    """Words with an at sign inside, found from each sign as ``emails`` does, and long numbers between them."""
+    free, at = 0, text.find("@")
+    while at >= 0:
+        start, after = at, WORD.match(text, at + 1)
+        while start > free and text[start - 1] != "@" and not text[start - 1].isspace():
+            start -= 1
+        if start < at and after:
+            yield from (m.span() for m in NUMBER.finditer(text, free, start))
+            yield start, after.end()
+            free = after.end()
+        at = text.find("@", max(free, at + 1))
+    yield from (m.span() for m in NUMBER.finditer(text, free))
+
+
 def candidates(text: str, plain: list[Span]) -> list[Span]:
     """Tokens to label, by place: the plain spans and whatever else looks like a number or an address."""
     taken, starts = sorted(plain, key=lambda s: s[1:]), []
     starts = [s for _, s, _ in taken]
     ends = np.maximum.accumulate([e for *_, e in taken]).tolist() if taken else []
     out = list(taken)
-    for m in CANDIDATE.finditer(text):
-        before = int(np.searchsorted(starts, m.end())) - 1
-        if before < 0 or ends[before] <= m.start():
-            out.append(("none", *m.span()))
+    for start, end in tokens_like_data(text):
+        before = int(np.searchsorted(starts, end)) - 1
+        if before < 0 or ends[before] <= start:
+            out.append(("none", start, end))
     return sorted(out, key=lambda s: s[1:])
 
 
