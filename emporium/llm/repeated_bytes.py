@@ -26,7 +26,7 @@ LENGTH, ANCHOR = 200, 64
 SPAN = LENGTH - ANCHOR + 1
 GROUP_STRETCHES, BATCH_WINDOWS = 4096, 400_000  # stretches of an anchor sorted together; windows sorted in one go
 BLOCK = 1 << 19  # characters hashed at a time
-ROW = "doc_id {}, mark long, start long, windows int"
+ROW = "doc_id {}, mark binary, start long, windows int"
 
 
 def stretches(texts: list[bytes]) -> pd.DataFrame:
@@ -167,7 +167,7 @@ def without_repeated_bytes(docs: DataFrame) -> DataFrame:
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     text = F.coalesce("text", F.lit(""))
-    rows = docs.select("doc_id", text.alias("text"), F.pmod(F.xxhash64(text), F.lit(1 << 24)).alias("mark"))  # tells rows with one doc_id apart
+    rows = docs.select("doc_id", text.alias("text"), F.unhex(F.md5(text)).alias("mark"))  # tells texts with one doc_id apart
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for part in blocks(frames):
