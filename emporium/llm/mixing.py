@@ -11,6 +11,7 @@ few residuals of all steps.  Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+import logging
 import math
 from dataclasses import dataclass, field
 from functools import reduce
@@ -21,6 +22,8 @@ from pyspark.sql import functions as F
 
 from emporium.llm.texts import documents, settled
 
+log = logging.getLogger(__name__)
+
 LABELLED_ROWS, TELLING_WORDS = 10_000, 200  # the classifier learns from at most so many rows and uses so many words a domain
 #: A telling word is in so many of a domain's texts, so much rarer in others, and so unlikely to be so by chance (a
 #: likelihood ratio, here one in a thousand).  None of these grows with the domain, so the words of rare languages count.
@@ -41,8 +44,8 @@ class Classifier:
 
 
 def cues(text: str) -> Column:
-    """The text's lower-case words as they stand between spaces, with the signs attached to them."""
-    return F.split(F.lower(F.coalesce(text, F.lit(""))), " ")
+    """The text's lower-case words as they stand between white space, with the signs attached to them."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"\s+"), "")
 
 
 def fit(docs: DataFrame, labelled: DataFrame, rows: int = LABELLED_ROWS) -> Classifier:
@@ -150,6 +153,8 @@ def solve(groups: DataFrame, domains: list[str], weights: dict[str, float]) -> l
     while wanted.any() and np.abs(expected - wanted).max() > TOLERANCE * wanted.sum() and len(steps) < STEPS:
         steps.append((np.linalg.pinv(overlap) @ (expected - wanted)).tolist())
         expected, overlap = measured(steps)
+    if wanted.any() and (gap := np.abs(expected - wanted).max() / wanted.sum()) > TOLERANCE:
+        log.warning("after %d steps a domain is still off its weight by %.2g of all words", len(steps), gap)
     return steps
 
 
