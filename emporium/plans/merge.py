@@ -1,25 +1,28 @@
-"""Incremental upkeep of the published star, one arriving batch at a time.
-
-A batch carries the raw rows of the orders purchased in one month: orders,
-their lines, payments, reviews and buyer rows.  Applying it upserts fact rows
-by (order_id, order_item_id) and buyer rows by customer_id into the month's
-partition: present rows are replaced, new rows inserted, none deleted.  A
-ledger records each batch once its partition is committed, so a restart
-resumes after the last complete batch, and applying a batch again rewrites
-the same partition with the same rows.  Only the month touched is
-rewritten, never the whole fact.
+"""Incremental upkeep of the published star, some months at a time.
+
+A batch holds the raw rows of the orders purchased in its months: orders, their
+lines, payments, reviews and buyer rows.  Applying it upserts fact rows by
+(order_id, order_item_id) and buyer rows by customer_id into the partitions of
+these months: present rows are replaced, new rows inserted, none deleted.  A
+ledger records the months once their partitions are committed, so a run that
+was stopped resumes with the months it lacks, and applying a month again writes
+the same rows.  Other months are never rewritten.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 import logging
 import os
+import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.plans.star import FACT_COLUMNS, dim_date, dim_geolocation, dim_product, dim_seller, fact_order_item
+from emporium.plans.star import BUILD_STAR_SCHEMA_SQL, FACT_COLUMNS, dim_date, dim_geolocation, dim_product, dim_seller, fact_order_item
+from emporium.session import work_dir
 from emporium.sources.market import Market
 from emporium.sources.paths import exists, remove_own
 
@@ -27,7 +30,8 @@ log = logging.getLogger(__name__)
 
 FACT_KEYS = ["order_id", "order_item_id"]
 PARTITION = "purchase_month"
-UNASSIGNED = "unassigned"
+UNASSIGNED = "unassigned"  # the month of rows whose order is unknown
+MONTHS_AT_A_TIME = 12
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -60,29 +64,42 @@ def upsert_partition(new_rows: DataFrame, path: str, keys: list[str], staging: s
     remove_own(spark, staging)
 
 
-def applied_batches(spark: SparkSession, root: str) -> set[str]:
+def applied_months(spark: SparkSession, root: str) -> set[str]:
     ledger = os.path.join(root, "_ledger")
-    if not _exists(spark, ledger):
-        return set()
-    return {r.batch for r in spark.read.parquet(ledger).select("batch").distinct().collect()}
-
-
-def apply_batch(spark: SparkSession, m: Market, batch: str, root: str) -> None:
-    """Upsert one batch (its orders, lines, payments, reviews and buyer rows)
-    into the fact and the buyer dimension under ``root``, then record it in
-    the ledger."""
-    fact = fact_order_item(m).withColumn(PARTITION, F.trunc("date_id", "MM"))
-    upsert_partition(fact, os.path.join(root, "fact_order_item"), FACT_KEYS,
-                     os.path.join(root, "_staging", batch, "fact_order_item"))
-    month_of_order = m.orders.select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM")
-                                     .alias(PARTITION))
-    buyers = m.customers.join(month_of_order, "customer_id", "left")
-    upsert_partition(buyers, os.path.join(root, "dim_customer"), ["customer_id"],
-                     os.path.join(root, "_staging", batch, "dim_customer"))
-    spark.createDataFrame([(batch, _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-                          "batch string, applied_at timestamp_ntz") \
-        .write.mode("overwrite").parquet(os.path.join(root, "_ledger", f"batch={batch}"))
-    log.info("applied batch %s", batch)
+    return {r.month for r in spark.read.parquet(ledger).select("month").distinct().collect()} if _exists(spark, ledger) else set()
+
+
+def purchase_month(time: str = "order_purchase_timestamp") -> Column:
+    return F.date_format(time, "yyyy-MM")
+
+
+def rows_of_months(m: Market, months: Sequence[str]) -> Market:
+    """The raw rows that belong to the orders of ``months``."""
+    orders = m.orders.withColumn("_month", purchase_month())
+
+    def belonging(name: str, key: str) -> DataFrame:
+        months_of = orders.select(key, "_month")
+        return m.table(name).join(months_of, key, "left").where(F.coalesce("_month", F.lit(UNASSIGNED)).isin(*months)).drop("_month")
+
+    return Market.of(m.spark, {
+        "mkt_orders": orders.where(F.col("_month").isin(*months)).drop("_month"), "mkt_customers": belonging("mkt_customers", "customer_id"),
+        **{name: belonging(name, "order_id") for name in ("mkt_order_items", "mkt_order_payments", "mkt_order_reviews")}})
+
+
+def apply_months(m: Market, months: Sequence[str], root: str) -> None:
+    """Upsert the orders of ``months`` into the fact and the buyer dimension
+    under ``root``, then record the months in the ledger."""
+    batch, staging = rows_of_months(m, months), os.path.join(root, "_staging", uuid.uuid4().hex)
+    fact = fact_order_item(batch).withColumn(PARTITION, F.trunc("date_id", "MM"))
+    upsert_partition(fact, os.path.join(root, "fact_order_item"), FACT_KEYS, os.path.join(staging, "fact_order_item"))
+    month_of_order = batch.orders.select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM")
+                                         .alias(PARTITION))
+    upsert_partition(batch.customers.join(month_of_order, "customer_id", "left"), os.path.join(root, "dim_customer"),
+                     ["customer_id"], os.path.join(staging, "dim_customer"))
+    now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
+    m.spark.createDataFrame([(month, now) for month in months], "month string, applied_at timestamp_ntz").coalesce(1) \
+        .write.mode("append").parquet(os.path.join(root, "_ledger"))
+    log.info("applied %s", ", ".join(months))
 
 
 def publish_lookup_dims(m: Market, root: str) -> None:
@@ -99,31 +116,26 @@ def refresh_calendar(spark: SparkSession, root: str) -> None:
     dim_date(days).write.mode("overwrite").parquet(os.path.join(root, "dim_date"))
 
 
-BATCHED = ("mkt_orders", "mkt_order_items", "mkt_order_payments", "mkt_order_reviews", "mkt_customers")
+def merge_new_months(m: Market, root: str, again: Sequence[str] = (), at_a_time: int = MONTHS_AT_A_TIME) -> DataFrame:
+    """Apply the months that the ledger under ``root`` lacks, oldest first, and those of ``again``, whose rows have
+    changed since; refresh the other dimensions and return the fact."""
+    months = {r[0] for r in m.orders.select(purchase_month()).distinct().collect()} | {UNASSIGNED}
+    missing = sorted(months - (applied_months(m.spark, root) - set(again)))
+    for k in range(0, len(missing), at_a_time):
+        apply_months(m, missing[k:k + at_a_time], root)
+    if missing:
+        publish_lookup_dims(m, root)
+        refresh_calendar(m.spark, root)
+    return read_fact(m.spark, root)
 
 
-def landed_batch(spark: SparkSession, landing: str, batch: str) -> Market:
-    """One batch of the landing area, where each batched table is stored
-    under ``landing/<table>`` partitioned by ``batch``; only that batch's
-    partition is read."""
-    return Market.of(spark, {name: spark.read.parquet(os.path.join(landing, name))
-                             .where(F.col("batch") == batch).drop("batch") for name in BATCHED})
+def star_incremental_merge(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
+    """Bring the fact of the raw tables under ``base`` up to date; a second call resumes or finds nothing to do."""
+    own = hashlib.sha256(base.encode()).hexdigest()[:16]
+    return merge_new_months(Market(spark, base), root or work_dir(spark, "merge", own))
 
 
-def apply_landed_batches(spark: SparkSession, landing: str, root: str, batches: list[str],
-                         lookups: Market | None = None) -> DataFrame:
-    """Apply the landed batches the ledger does not hold yet, in the given
-    order, refresh the product, seller and zip dimensions from ``lookups``
-    when given and extend the calendar; returns the fact."""
-    if lookups is not None:
-        publish_lookup_dims(lookups, root)
-    done = applied_batches(spark, root)
-    for batch in batches:
-        if batch in done:
-            continue
-        apply_batch(spark, landed_batch(spark, landing, batch), batch, root)
-    refresh_calendar(spark, root)
-    return read_fact(spark, root)
+STAR_INCREMENTAL_MERGE_SQL = BUILD_STAR_SCHEMA_SQL
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
