@@ -72,7 +72,7 @@ def running_totals(ranged: DataFrame, keys: Sequence[Key], step: Column | None,
     each = F.lit(1) if step is None else step
     totals = {r["_range"]: r for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n"), F.sum(each).alias("t")).collect()}
     before, running = [], 0
-    for k in range(max(totals, default=-1) + 1):
+    for k in range(max(totals, default=0) + 1):
         before.append(str(running))
         running += int(totals[k]["t"] or 0) if k in totals else 0
     w = in_range(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)
