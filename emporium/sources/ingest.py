@@ -34,8 +34,8 @@ def _typed(c: Column, source: DataType, target: DataType, name: str) -> Column:
             return F.try_to_timestamp(text).cast(TimestampNTZType())
         # Counts may arrive as "40.0": go through double for integral targets.
         if target.typeName() in ("integer", "long", "short"):
-            return text.try_cast("double").try_cast(target)
-        return text.try_cast(target)
+            return text.cast("double").cast(target)
+        return text.cast(target)  # an unreadable number raises; only times are read leniently
     if source == target:
         return c
     if is_time_column(name):

@@ -7,8 +7,9 @@ import tempfile
 
 import pytest
 
-from emporium.sources.ingest import load_review_csv
+from emporium.sources.ingest import conform, load_review_csv
 from emporium.sources.quoted_csv import read_quoted_csv, records
+from emporium.sources.schemas import DECLARED
 
 ROWS = [["1", 'said "no",\n\nthen\r\nleft\\', " pad "], ["2", "", " "], ["3", '"', '""'], ["4", "tab\té 😀\rone", ""], ["5", "plain", "NULL"]]
 
@@ -58,3 +59,13 @@ def test_what_cannot_be_read_raises(spark):
         file.write('2,"never closed\n')
     with pytest.raises(Exception, match="never closed"):
         read_quoted_csv(spark, path).collect()
+
+
+def test_an_unreadable_number_raises_and_an_unreadable_time_is_null(spark):
+    def read(score, created):
+        raw = spark.createDataFrame([(score, created)], "review_score string, review_creation_date string")
+        return tuple(conform(raw, DECLARED["mkt_order_reviews"]).first())
+
+    assert read(" 4.0 ", "no date") == (4, None) and read("", None) == (None, None)
+    with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
+        read("four", None)
