@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 
 from emporium.operators.ranking import asc, run_numbers
+from emporium.plans.backlog import daily_open_orders
 from emporium.plans.baskets import pairs_within, products_bought_together
 from emporium.plans.freight import freight_by_distance
 from emporium.plans.order_fact import order_fact_build
@@ -94,3 +95,15 @@ def test_freight_by_distance(spark):
     # Three degrees along the equator are 333.6 km.
     found = freight_by_distance(spark, write_tables(spark, tables_of_orders()))
     assert [tuple(r) for r in found.collect()] == [(300, 2, 3.0, 9.0)]
+
+
+def test_open_and_overdue_orders(spark):
+    def on(day):
+        return dt.datetime(2018, 3, day)
+
+    orders = [order("o1", "c1", on(1), delivered=on(4), estimated=on(2)), order("o2", "c2", on(3), status="shipped", estimated=on(9)),
+              order("o3", "c1", on(2), status="canceled"), order("o4", "c1", on(4), delivered=on(4), estimated=on(1))]
+    found = daily_open_orders(spark, write_tables(spark, {"mkt_orders": orders, "mkt_customers": [buyer("c1", "ann", "SP")]}))
+    assert sorted(((r.customer_state or "", r.day.day, *r[2:]) for r in found.collect())) == [
+        ("", 1, 0, 0, 0), ("", 2, 0, 0, 0), ("", 3, 1, 1, 0), ("", 4, 0, 1, 0),
+        ("SP", 1, 1, 1, 0), ("SP", 2, 1, 1, 0), ("SP", 3, 0, 1, 1), ("SP", 4, 1, 0, 0)]
