@@ -8,6 +8,7 @@ that no join lost or doubled an order or a payment.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ from emporium.operators.lines import ORDER_KEY, order_payments, order_reviews
 from emporium.plans.star import write_verified
 from emporium.session import work_dir
 from emporium.sources.market import Market
+from emporium.sources.paths import remove_own
 
 
 def order_fact(m: Market) -> DataFrame:
@@ -51,14 +53,17 @@ def order_fact_build(spark: SparkSession, base: str, root: str | None = None) ->
     payments, the job fails and the published facts stay as they were.
     """
     m, root = Market(spark, base), root or work_dir(spark, "orders")
-    staged = {}
-    for name, df, source in (("fact_order", order_fact(m), m.orders), ("fact_payment", payments_fact(m), m.payments)):
-        path, expected = os.path.join(root, "_staged", name), source.count()
-        if (written := write_verified(df, path)) != expected:
-            raise RuntimeError(f"{name}: {expected} source rows became {written}")
-        staged[name] = spark.read.parquet(path)
-    for name, df in staged.items():
-        write_verified(df, os.path.join(root, name))
+    staging, staged = os.path.join(root, "_staging", uuid.uuid4().hex), {}
+    try:
+        for name, df, source in (("fact_order", order_fact(m), m.orders), ("fact_payment", payments_fact(m), m.payments)):
+            path, expected = os.path.join(staging, name), source.count()
+            if (written := write_verified(df, path)) != expected:
+                raise RuntimeError(f"{name}: {expected} source rows became {written}")
+            staged[name] = spark.read.parquet(path)
+        for name, df in staged.items():
+            write_verified(df, os.path.join(root, name))
+    finally:
+        remove_own(spark, staging)
     return spark.read.parquet(os.path.join(root, "fact_order"))
 
 
