@@ -108,6 +108,30 @@ def run_numbers(df: DataFrame, keys: Sequence[Key], same: Sequence[str], out: st
     return running_totals(marked, keys, F.col("_starts"), out)[0].drop("_before", "_starts")
 
 
+def earlier_totals(df: DataFrame, group: str, at: str, sums: Sequence[str], latest: Sequence[str] = ()) -> DataFrame:
+    """Replaces the columns ``sums`` by their totals, and ``latest`` by their largest value, over the earlier rows of the same ``group``.
+
+    ``group`` and ``at`` identify a row.  A group may cross any number of key
+    ranges, so one that holds most of the rows is still worked on by many tasks.
+    """
+    ranged = key_ranges(df, [asc(group), asc(at)])
+    parts = ranged.groupBy(group, "_range").agg(*[F.sum(c).alias(c) for c in sums], *[F.max(c).alias(c) for c in latest])
+
+    def before(w: WindowSpec) -> dict[str, Column]:
+        w = w.rowsBetween(Window.unboundedPreceding, -1)
+        return {c: F.sum(c).over(w) for c in sums} | {c: F.max(c).over(w) for c in latest}
+
+    by_range = Window.partitionBy(group).orderBy("_range")
+    # Only the first group of a range can have begun in an earlier one, so there are fewer rows than ranges.
+    carried = parts.withColumns(before(by_range) | {"_part": F.row_number().over(by_range)}).where("_part > 1").select(
+        group, "_range", *[F.col(c).alias(f"_carried_{c}") for c in (*sums, *latest)])
+    own = ranged.withColumns(before(Window.partitionBy("_range", group).orderBy(at)))
+    joined = own.join(F.broadcast(carried), [group, "_range"], "left")
+    return joined.select(
+        group, at, *[(F.coalesce(c, F.lit(0)) + F.coalesce(f"_carried_{c}", F.lit(0))).alias(c) for c in sums],
+        *[F.greatest(c, f"_carried_{c}").alias(c) for c in latest])
+
+
 def row_numbers(df: DataFrame, keys: Sequence[Key], out: str = "_rn", **kw) -> tuple[DataFrame, int]:
     """1-based global row number along ``keys`` (which must be a total order)."""
     return prefix_sums(df, keys, out=out, **kw)

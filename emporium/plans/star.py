@@ -11,6 +11,7 @@ from __future__ import annotations
 import logging
 import os
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -196,12 +197,14 @@ def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = No
     return written
 
 
-def publish_star(tables: dict[str, DataFrame], root: str, lines: DataFrame | None = None) -> dict[str, int]:
+def publish_star(tables: dict[str, DataFrame], root: str, lines: DataFrame | None = None,
+                 check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
     """Write every table once to a staging area of this run, check keys on the
     staged copies, then publish them under ``root`` (dimensions before the
     fact, the fact partitioned by purchase month) and verify read-back counts.
     The fact is computed once; a failed check leaves the published tables as
-    they were.  Given ``lines``, the fact must have as many rows."""
+    they were.  Given ``lines``, the fact must have as many rows.  ``tables`` may
+    hold more than the star, and ``check`` may raise on the staged copies."""
     spark = next(iter(tables.values())).sparkSession
     staging = os.path.join(root, "_staging", uuid.uuid4().hex)
     try:
@@ -212,6 +215,8 @@ def publish_star(tables: dict[str, DataFrame], root: str, lines: DataFrame | Non
         if lines is not None:
             assert_left_join_kept_rows(lines, staged["fact_order_item"], "fact_order_item")
         assert_constraints(constraint_checks(staged))
+        if check:
+            check(staged)
         counts = {}
         for name, df in staged.items():
             path = os.path.join(root, name)
