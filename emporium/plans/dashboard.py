@@ -39,7 +39,10 @@ def _line_weighted(c: str, basis: str = "line") -> F.Column:
 
 def kpi_overview(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Headline row: orders, line-weighted revenue, order value, buyer keys, review."""
-    orders = _orders_with_lines(Market(spark, base))
+    return overview_of(_orders_with_lines(Market(spark, base)), payment_basis)
+
+
+def overview_of(orders: DataFrame, payment_basis: str = "line") -> DataFrame:
     weight = F.col("n_lines") if payment_basis == "line" else F.lit(1)
     reviewed_lines = F.sum(F.when(F.col("review_score").isNotNull(), weight))
     return orders.agg(
@@ -75,7 +78,10 @@ FROM fl
 
 def revenue_by_month(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Monthly line-weighted revenue, distinct orders and growth."""
-    orders = _orders_with_lines(Market(spark, base))
+    return months_of(_orders_with_lines(Market(spark, base)), payment_basis)
+
+
+def months_of(orders: DataFrame, payment_basis: str = "line") -> DataFrame:
     per = orders.groupBy(F.year("purchase_date").alias("year"), F.month("purchase_date").alias("month")).agg(
         F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"), F.count(F.lit(1)).alias("order_count"))
     w = Window.orderBy("year", "month")
@@ -100,6 +106,11 @@ def revenue_by_category(spark: SparkSession, base: str) -> DataFrame:
     per_order = with_category(per_pair, m).groupBy("category", ORDER_KEY).agg(F.sum("n").alias("n_lines"))
     per_order = per_order.join(order_payments(m.payments).select(ORDER_KEY, "payment_value"), ORDER_KEY, "left") \
         .join(order_reviews(m.reviews).select(ORDER_KEY, "review_score"), ORDER_KEY, "left")
+    return categories_of(per_order)
+
+
+def categories_of(per_order: DataFrame) -> DataFrame:
+    """Revenue by category from one row per category and order: ``n_lines``, ``payment_value`` and ``review_score``."""
     per = per_order.groupBy("category").agg(
         F.sum(_line_weighted("payment_value")).alias("revenue"),
         F.count(F.lit(1)).alias("order_count"),
@@ -134,13 +145,17 @@ def revenue_by_state(spark: SparkSession, base: str, payment_basis: str = "line"
     """Line-weighted revenue, orders and people per buyer state, with the
     state's mean zip position."""
     m = Market(spark, base)
-    orders = _orders_with_lines(m).join(buyers(m), "customer_id", "inner")
+    return states_of(_orders_with_lines(m).join(buyers(m), "customer_id", "inner"), dim_geolocation(m.geolocation), payment_basis)
+
+
+def states_of(orders: DataFrame, geo_dim: DataFrame, payment_basis: str = "line") -> DataFrame:
+    """Revenue by state from orders that have their buyer's columns."""
     per_person = orders.groupBy("customer_state", "customer_unique_id").agg(
         F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     per = per_person.groupBy("customer_state").agg(
         F.sum("revenue").cast(MONEY).alias("revenue"), F.sum("orders").cast("long").alias("orders"),
         F.count(F.lit(1)).alias("customers"))
-    return per.join(state_positions(dim_geolocation(m.geolocation)), "customer_state", "left") \
+    return per.join(state_positions(geo_dim), "customer_state", "left") \
         .select("customer_state", "revenue", "orders", "customers", "lat", "lng")
 
 
@@ -160,7 +175,11 @@ SELECT r.customer_state, revenue, orders, customers, st.lat, st.lng FROM r LEFT
 def delivery_metrics(spark: SparkSession, base: str) -> DataFrame:
     """One row: delivered orders, on-time rate, mean delivery days, late orders;
     each delivered order with lines counts once."""
-    orders = _orders_with_lines(Market(spark, base)).where(
+    return deliveries_of(_orders_with_lines(Market(spark, base)))
+
+
+def deliveries_of(orders: DataFrame) -> DataFrame:
+    orders = orders.where(
         (F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
     delivered = F.col("order_delivered_customer_date").cast("date")
     estimated = F.col("order_estimated_delivery_date").cast("date")
@@ -189,7 +208,11 @@ FROM k
 
 def payment_type_split(spark: SparkSession, base: str, payment_basis: str = "line") -> DataFrame:
     """Line-weighted revenue per payment type, unrounded, with its share."""
-    orders = _orders_with_lines(Market(spark, base)).where(F.col("payment_type").isNotNull())
+    return payment_types_of(_orders_with_lines(Market(spark, base)), payment_basis)
+
+
+def payment_types_of(orders: DataFrame, payment_basis: str = "line") -> DataFrame:
+    orders = orders.where(F.col("payment_type").isNotNull())
     per = orders.groupBy("payment_type").agg(F.sum(_line_weighted("payment_value", payment_basis)).alias("revenue"))
     total = F.sum("revenue").over(Window.partitionBy())
     return per.select("payment_type", F.col("revenue").cast(MONEY).alias("revenue"),

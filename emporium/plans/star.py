@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.functions.columns import english_category
-from emporium.operators.lines import ORDER_KEY, distinct_lines, order_payments, order_reviews
+from emporium.operators.lines import ORDER_KEY, distinct_lines, payments_and_reviews
 from emporium.plans.views import assert_left_join_kept_rows
 from emporium.session import checkpoint_dir, work_dir
 from emporium.sources.market import Market
@@ -103,8 +103,7 @@ def fact_order_item(m: Market) -> DataFrame:
         F.col("order_purchase_timestamp").cast("date").alias("date_id"),
         F.col("order_delivered_customer_date").cast("date").alias("delivered_customer_date"),
         F.col("order_estimated_delivery_date").cast("date").alias("order_estimated_delivery_date"))
-    facts = (orders.join(order_payments(m.payments).drop("n_payments"), ORDER_KEY, "full")
-             .join(order_reviews(m.reviews).select(ORDER_KEY, "review_score"), ORDER_KEY, "full"))
+    facts = orders.join(payments_and_reviews(m.payments, m.reviews), ORDER_KEY, "full")
     return fact_lines(m).join(facts, ORDER_KEY, "left").select(*FACT_COLUMNS)
 
 
@@ -198,23 +197,29 @@ def write_verified(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def publish_star(tables: dict[str, DataFrame], root: str, lines: DataFrame | None = None,
+                 reports: Callable[[dict[str, DataFrame], Callable[[str, DataFrame], DataFrame]], dict[str, DataFrame]] | None = None,
                  check: Callable[[dict[str, DataFrame]], None] | None = None) -> dict[str, int]:
     """Write every table once to a staging area of this run, check keys on the
     staged copies, then publish them under ``root`` (dimensions before the
     fact, the fact partitioned by purchase month) and verify read-back counts.
     The fact is computed once; a failed check leaves the published tables as
-    they were.  Given ``lines``, the fact must have as many rows.  ``tables`` may
-    hold more than the star, and ``check`` may raise on the staged copies."""
+    they were.  Given ``lines``, the fact must have as many rows.  ``reports`` may
+    derive more tables from the staged star, once its keys are right; it also gets
+    a function that stages a named table.  ``check`` may raise on the staged copies."""
     spark = next(iter(tables.values())).sparkSession
     staging = os.path.join(root, "_staging", uuid.uuid4().hex)
+
+    def stage(name: str, df: DataFrame) -> DataFrame:
+        df.write.mode("overwrite").parquet(os.path.join(staging, name))
+        return spark.read.parquet(os.path.join(staging, name))
+
     try:
-        staged = {}
-        for name, df in tables.items():
-            df.write.mode("overwrite").parquet(os.path.join(staging, name))
-            staged[name] = spark.read.parquet(os.path.join(staging, name))
+        staged = {name: stage(name, df) for name, df in tables.items()}
         if lines is not None:
             assert_left_join_kept_rows(lines, staged["fact_order_item"], "fact_order_item")
         assert_constraints(constraint_checks(staged))
+        if reports:
+            staged |= {name: stage(name, df) for name, df in reports(staged, stage).items()}
         if check:
             check(staged)
         counts = {}

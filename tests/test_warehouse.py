@@ -5,8 +5,13 @@ from decimal import Decimal
 
 import pytest
 
+from emporium.plans import dashboard
+from emporium.plans.rfm import rfm_customers
 from emporium.plans.star import ConstraintViolation
+from emporium.plans.views import DASHBOARD_VIEWS
 from emporium.plans.warehouse import assert_same_revenue, warehouse_refresh
+from emporium.sources.market import Market
+from tests.conftest import dataset
 from tests.tables import buyer, line, order, payment, product, write_tables
 
 DAY = dt.datetime(2018, 3, 1, 12)
@@ -38,6 +43,19 @@ def test_refresh_again_and_keep_the_last_good_tables(spark, scratch_dir):
     assert spark.read.parquet(f"{root}/fact_order_item").count() == 3
 
 
+def test_reports_share_the_orders_of_the_fact_and_equal_the_queries(spark, scratch_dir, monkeypatch):
+    root, base = f"{scratch_dir}/shared-warehouse", dataset("sf0.001")
+    want = {view: getattr(dashboard, name)(spark, base) for view, name in DASHBOARD_VIEWS.items()} | {
+        "dim_customer_rfm": rfm_customers(Market(spark, base))}
+    # Nothing puts the raw orders together a second time.
+    monkeypatch.setattr(dashboard, "_orders_with_lines", None)
+    warehouse_refresh(spark, base, root)
+    for name, df in want.items():
+        found = spark.read.parquet(f"{root}/{name}")
+        assert found.dtypes == df.dtypes
+        assert sorted(map(str, found.collect())) == sorted(map(str, df.collect())), name
+
+
 def test_different_revenues_are_an_error(spark):
     overview = spark.createDataFrame([(Decimal(3),)], "total_revenue decimal(18,2)")
     months = spark.createDataFrame([(Decimal(1),), (Decimal(1),)], "revenue decimal(18,2)")
