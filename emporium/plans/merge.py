@@ -17,6 +17,7 @@ import logging
 import os
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -86,18 +87,41 @@ def rows_of_months(m: Market, months: Sequence[str]) -> Market:
         **{name: belonging(name, "order_id") for name in ("mkt_order_items", "mkt_order_payments", "mkt_order_reviews")}})
 
 
-def apply_months(m: Market, months: Sequence[str], root: str) -> None:
+@dataclass(frozen=True)
+class Arrived:
+    """Fact and buyer rows that wait in a folder of this run, by month."""
+
+    fact: DataFrame
+    customers: DataFrame
+
+    @classmethod
+    def of(cls, m: Market, folder: str) -> "Arrived":
+        """Computes the rows of all orders of ``m`` once, however many batches they are applied in."""
+        month_of_order = m.orders.select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM").alias(PARTITION))
+
+        def kept(df: DataFrame, name: str) -> DataFrame:
+            path = os.path.join(folder, name)
+            df.write.partitionBy(PARTITION).parquet(path)
+            return m.spark.read.schema(df.schema).parquet(path)
+
+        return cls(kept(fact_order_item(m).withColumn(PARTITION, F.trunc("date_id", "MM")), "fact_order_item"),
+                   kept(m.customers.join(month_of_order, "customer_id", "left"), "dim_customer"))
+
+
+def apply_months(arriving: Market | Arrived, months: Sequence[str], root: str) -> None:
     """Upsert the orders of ``months`` into the fact and the buyer dimension
     under ``root``, then record the months in the ledger."""
-    batch, staging = rows_of_months(m, months), os.path.join(root, "_staging", uuid.uuid4().hex)
-    fact = fact_order_item(batch).withColumn(PARTITION, F.trunc("date_id", "MM"))
-    upsert_partition(fact, os.path.join(root, "fact_order_item"), FACT_KEYS, os.path.join(staging, "fact_order_item"))
-    month_of_order = batch.orders.select("customer_id", F.trunc(F.col("order_purchase_timestamp").cast("date"), "MM")
-                                         .alias(PARTITION))
-    upsert_partition(batch.customers.join(month_of_order, "customer_id", "left"), os.path.join(root, "dim_customer"),
-                     ["customer_id"], os.path.join(staging, "dim_customer"))
+    spark = arriving.fact.sparkSession if isinstance(arriving, Arrived) else arriving.spark
+    staging = os.path.join(root, "_staging", uuid.uuid4().hex)
+    try:
+        rows = arriving if isinstance(arriving, Arrived) else Arrived.of(rows_of_months(arriving, months), os.path.join(staging, "arrived"))
+        wanted = F.coalesce(F.date_format(PARTITION, "yyyy-MM"), F.lit(UNASSIGNED)).isin(*months)
+        for name, df, keys in (("fact_order_item", rows.fact, FACT_KEYS), ("dim_customer", rows.customers, ["customer_id"])):
+            upsert_partition(df.where(wanted), os.path.join(root, name), keys, os.path.join(staging, name))
+    finally:
+        remove_own(spark, staging)
     now = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    m.spark.createDataFrame([(month, now) for month in months], "month string, applied_at timestamp_ntz").coalesce(1) \
+    spark.createDataFrame([(month, now) for month in months], "month string, applied_at timestamp_ntz").coalesce(1) \
         .write.mode("append").parquet(os.path.join(root, "_ledger"))
     log.info("applied %s", ", ".join(months))
 
@@ -121,9 +145,14 @@ def merge_new_months(m: Market, root: str, again: Sequence[str] = (), at_a_time:
     changed since; refresh the other dimensions and return the fact."""
     months = {r[0] for r in m.orders.select(purchase_month()).distinct().collect()} | {UNASSIGNED}
     missing = sorted(months - (applied_months(m.spark, root) - set(again)))
-    for k in range(0, len(missing), at_a_time):
-        apply_months(m, missing[k:k + at_a_time], root)
     if missing:
+        staging = os.path.join(root, "_staging", uuid.uuid4().hex)
+        try:
+            arrived = Arrived.of(m if len(missing) == len(months) else rows_of_months(m, missing), staging)
+            for k in range(0, len(missing), at_a_time):
+                apply_months(arrived, missing[k:k + at_a_time], root)
+        finally:
+            remove_own(m.spark, staging)
         publish_lookup_dims(m, root)
         refresh_calendar(m.spark, root)
     return read_fact(m.spark, root)

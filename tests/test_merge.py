@@ -45,6 +45,14 @@ def test_a_stopped_run_resumes(spark, scratch_dir, monkeypatch):
     assert spark.read.parquet(f"{root}/dim_date").count() == 28 + 31 + 31 + 3
 
 
+def test_all_batches_share_one_computation_of_the_fact(spark, scratch_dir, monkeypatch):
+    m, computed = Market(spark, write_tables(spark, tables())), []
+    monkeypatch.setattr(merge, "fact_order_item", lambda rows: computed.append(rows) or fact_order_item(rows))
+    found = merge.merge_new_months(m, f"{scratch_dir}/shared", at_a_time=1)
+    assert len(computed) == 1
+    assert rows(found) == rows(fact_order_item(m))
+
+
 def test_new_and_changed_months_are_merged(spark, scratch_dir):
     root = f"{scratch_dir}/grown"
     merge.star_incremental_merge(spark, write_tables(spark, tables(2)), root)
