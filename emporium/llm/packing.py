@@ -32,7 +32,7 @@ Bins = list[list[int]]
 
 @lru_cache(1)
 def word_ids(definition: str) -> WordIds:
-    """The worker's own encoder, kept from batch to batch."""
+    """The worker's own encoder, kept from task to task."""
     return WordIds(definition)
 
 
@@ -92,15 +92,16 @@ def tokenized_pieces(docs: DataFrame, definition: str, capacity: int = CAPACITY)
     """Every document's ids, ended by END_OF_DOCUMENT and cut every ``capacity`` tokens: where each piece
     starts, its length and the checksum of its ids."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_ids(definition).encode
+        words = word_ids(definition)
         for frame in frames:
             rows = []
             for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
-                ids = np.append(encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
+                ids = np.append(words.encode(text or ""), np.uint32(END_OF_DOCUMENT)).astype("<u4")
                 for k in range(0, len(ids), capacity):
                     part = ids[k:k + capacity]
                     rows.append((doc_id, k // capacity, k, len(part), zlib.crc32(part.tobytes())))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
+        words.forget_rare()
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import unicodedata
+from itertools import islice
 
 import numpy as np
 import regex
@@ -13,6 +14,8 @@ from emporium.llm.bpe_transducer import byte_letters
 
 #: Distinct strings whose ids a worker remembers before it starts afresh.
 MAX_WORDS = 750_000
+#: Those that it keeps from task to task.
+KEPT_WORDS = 50_000
 
 
 class Remembered(dict):
@@ -50,6 +53,13 @@ class WordIds:
         letters = word.encode().decode("latin-1").translate(self.letters)
         return np.array([t.id for t in self.model.tokenize(letters)], "<u4").tobytes()
 
+    def forget_rare(self) -> None:
+        """Keeps the strings that were met first, which are the common ones, so that an idle worker holds little memory."""
+        for known in (self.of_word, self.of_string):
+            common = dict(islice(known.items(), KEPT_WORDS))
+            known.clear()
+            known.update(common)
+
     def encode(self, text: str) -> np.ndarray:
         """The ids that the tokenizer's library gives for ``text`` without added tokens."""
         for known in (self.of_word, self.of_string):

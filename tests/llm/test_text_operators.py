@@ -11,7 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from emporium.llm import (fingerprints, language, line_dedup, mixing, near_duplicates, packing, personal_data,
-                          quality, repeated_bytes, token_counts)
+                          quality, repeated_bytes, token_counts, word_ids)
 from emporium.llm.components import connected
 from emporium.llm.prefix_hashes import PrefixHashes
 from emporium.llm.texts import tokenizer_definition
@@ -78,6 +78,15 @@ def test_packing_keeps_all_tokens_without_gaps(docs, rows):
     assert found["sequence_id"].nunique() <= -(-tokens // 256) + 1
 
 
+def test_an_idle_encoder_keeps_only_common_words(monkeypatch):
+    monkeypatch.setattr(word_ids, "KEPT_WORDS", 3)
+    encoder, text = word_ids.WordIds(WORDS), "the of and rare words that come last"
+    before = encoder.encode(text).tolist()
+    encoder.forget_rare()
+    assert list(encoder.of_string) == ["the", "of", "and"]
+    assert encoder.encode(text).tolist() == before
+
+
 def test_crossover_keeps_every_document_once():
     rng = random.Random(2)
     sizes = [rng.randint(1, 100) for _ in range(80)]
